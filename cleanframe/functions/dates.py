@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cleanframe.functions.text import col_of
 
 # Month/day/year text: one- or two-digit month and day, four-digit year, '/' between.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 MDY_FORMAT = "M/d/yyyy"
 
 

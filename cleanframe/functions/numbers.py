@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from cleanframe.functions.text import col_of
 
-# Fractions are read as exact decimals, so 5 / 0.4 is exactly 12.5.
-FRACTION_TYPE = "decimal(38,18)"
+# Fractions are read as exact decimals, so 5 / 0.4 is exactly 12.5. With ten
+# integer and eighteen fractional digits, a count divided by a fraction keeps
+# ten decimals, enough to tell an exact half from a value next to it.
+FRACTION_TYPE = "decimal(28,18)"
 
 # An optional minus sign, then ASCII digits only.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 # Digits with at most one '.', at least one digit.
-DECIMAL_SHAPE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_SHAPE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def text_as_number(c: str | Column) -> Column:
@@ -28,7 +30,7 @@ def text_equals_number(c: str | Column, value: int | float) -> Column:
 
 def divide_by_text(numerator: str | Column, divisor_text: str | Column) -> Column:
     """The number divided by numeric text; NULL for a zero or non-numeric divisor."""
-    return F.try_divide(col_of(numerator).cast("decimal(20,0)"), text_as_number(divisor_text))
+    return F.try_divide(col_of(numerator).cast("decimal(10,0)"), text_as_number(divisor_text))
 
 
 def round_half_even(c: str | Column, digits: int = 0) -> Column:

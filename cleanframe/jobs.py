@@ -13,19 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleanframe.config import input_tag, workspace
 from cleanframe.functions.dates import parse_mdy
-from cleanframe.functions.text import has_outer_space, trim_spaces, trim_trailing
+from cleanframe.functions.text import has_outer_space, is_null_or_blank, trim_spaces, trim_trailing
 from cleanframe.operators.audit import (
     filter_all_null,
     filter_any_of,
     filter_null_or_blank,
     filter_prefix,
+    peer_pairs_summary,
     preview_transform,
 )
 from cleanframe.operators.aggregate import distinct_mapping, distinct_values
 from cleanframe.operators.window import sort_by
-from cleanframe.plans import analyses, cleaning
-from cleanframe.sources.schemas import CLEAN_SCHEMA, EVENT_COLUMNS, RAW_SCHEMA
-from cleanframe.sources.tables import read_table, replace_and_read, table_path
+from cleanframe.plans import analyses, cleaning, profiling, suites, uploads
+from cleanframe.sources.schemas import (
+    CLEAN_SCHEMA,
+    EVENT_COLUMNS,
+    IMPORTED_SCHEMA,
+    MANIFEST_SCHEMA,
+    RAW_SCHEMA,
+    UPLOAD_SCHEMA,
+)
+from cleanframe.sources.tables import read_table, replace_and_read, table_path, write_table
 
 RAW = "layoffs_raw"
 
@@ -236,3 +244,106 @@ def country_period_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def surplus_copies_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows that are copies of each other, numbered 2 and up."""
     return cleaning.surplus_copies(clean(spark, data_dir))
+
+
+def donor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw row lacking an industry, the industries its company's other rows offer.
+
+    One row per recipient row and candidate industry spelling, with how many
+    same-company rows carry it, so the choice a backfill makes can be judged
+    without pairing every recipient with every donor row.
+    """
+    raw = read_raw(spark, data_dir)
+    return peer_pairs_summary(raw, "company", "industry", is_null_or_blank("industry"))
+
+
+# ---------------------------------------------------------------- profiles and checks
+
+def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and empty-text counts per raw column."""
+    return profiling.column_null_counts(read_raw(spark, data_dir))
+
+
+def company_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company spelling with its canonical form and row counts."""
+    return profiling.company_spelling_variants(read_raw(spark, data_dir))
+
+
+def industry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose raw rows disagree on industry."""
+    return profiling.industry_conflicts(read_raw(spark, data_dir))
+
+
+def validate_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per cleaning promise; computing it fails when any check fails."""
+    return profiling.validate_clean_table(clean(spark, data_dir), strict=True)
+
+
+def analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean once, write every analysis as a table and report each one's row count."""
+    return suites.clean_and_analyse(spark, read_raw(spark, data_dir),
+                                    job_folder(spark, data_dir, "analysis_suite"))
+
+
+# ---------------------------------------------------------------- uploads
+
+UPLOADS = "layoff_uploads"
+MANIFEST = "upload_manifest"
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV lines with their declared schema."""
+    return read_table(spark, table_path(data_dir, UPLOADS), UPLOAD_SCHEMA)
+
+
+def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of sent files with its declared schema."""
+    return read_table(spark, table_path(data_dir, MANIFEST), MANIFEST_SCHEMA)
+
+
+def import_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write valid upload lines as raw-schema rows and invalid ones to quarantine."""
+    folder = job_folder(spark, data_dir, "uploads")
+    parsed = uploads.parsed_lines(read_uploads(spark, data_dir))
+    write_table(uploads.quarantined_rows(parsed), f"{folder}/quarantine")
+    return replace_and_read(uploads.imported_rows(parsed), f"{folder}/imported", IMPORTED_SCHEMA)
+
+
+def quarantine_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines that fail validation, with the first failing field."""
+    return uploads.quarantine_uploads(read_uploads(spark, data_dir))
+
+
+def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sent file against what arrived for it."""
+    return uploads.reconcile_uploads(read_manifest(spark, data_dir), read_uploads(spark, data_dir))
+
+
+def upload_quality_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery and validation quality per sending system."""
+    return uploads.upload_quality_by_sender(read_manifest(spark, data_dir),
+                                            read_uploads(spark, data_dir))
+
+
+def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, data_dir, "uploads")
+    return uploads.apply_uploads(spark, read_uploads(spark, data_dir), f"{folder}/applied",
+                                 f"{folder}/quarantine_applied")
+
+
+def append_uploads_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table with every valid upload line appended exactly once."""
+    return uploads.raw_with_uploads(read_raw(spark, data_dir), _applied(spark, data_dir))
+
+
+def clean_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the clean table from raw rows plus every valid upload line."""
+    combined = append_uploads_to_raw(spark, data_dir)
+    target = job_folder(spark, data_dir, "layoffs_clean_with_uploads")
+    return replace_and_read(cleaning.clean_layoffs(combined), target, CLEAN_SCHEMA)
+
+
+def refresh_analyses_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply uploads, rebuild the clean table and rewrite every analysis."""
+    return suites.clean_and_analyse(spark, append_uploads_to_raw(spark, data_dir),
+                                    job_folder(spark, data_dir, "refresh_with_uploads"))

@@ -183,7 +183,8 @@ def country_monthly_totals(clean: DataFrame, collation: str = CI_AI) -> DataFram
     dated = _by_month(clean.filter(F.col("date").isNotNull()), "month")
     totals = collated_sum(dated, ["country", "month"], MEASURE, "total_layoffs",
                           collated=["country"], collation=collation)
-    ranked = running_total(totals, "month", "total_layoffs", "rolling_sum", partition=["country"])
+    ranked = running_total(totals, "month", "total_layoffs", "rolling_sum",
+                           partition=[ci("country", collation)])
     return sort_by(ranked, "country", "month")
 
 
@@ -204,12 +205,14 @@ def industry_monthly_totals(clean: DataFrame, collation: str = CI_AI) -> DataFra
 def company_running_totals(clean: DataFrame, collation: str = CI_AI) -> DataFrame:
     """Per company group and date: the day's total and the company's running total.
 
-    The window is partitioned by company over one row per company and date,
-    so even the largest company contributes only its distinct dates.
+    The window is partitioned by the company key over one row per company
+    and date, so even the largest company contributes only its distinct
+    dates. Each row shows the smallest spelling among that day's rows.
     """
     days = collated_sum(clean, ["company", "date"], MEASURE, "day_total", collated=["company"],
                         collation=collation)
-    running = running_total(days, "date", "day_total", "running_total", partition=["company"])
+    running = running_total(days, "date", "day_total", "running_total",
+                            partition=[ci("company", collation)])
     return sort_by(running, "company", "date")
 
 
