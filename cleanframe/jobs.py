@@ -34,6 +34,7 @@ from cleanframe.sources.schemas import (
     UPLOAD_SCHEMA,
 )
 from cleanframe.sources.tables import read_table, replace_and_read, table_path, write_table
+from cleanframe.streaming import uploads as streams
 
 RAW = "layoffs_raw"
 
@@ -347,3 +348,50 @@ def refresh_analyses_with_uploads(spark: SparkSession, data_dir: str) -> DataFra
     """Apply uploads, rebuild the clean table and rewrite every analysis."""
     return suites.clean_and_analyse(spark, append_uploads_to_raw(spark, data_dir),
                                     job_folder(spark, data_dir, "refresh_with_uploads"))
+
+
+# ---------------------------------------------------------------- streams
+# Each job runs its stream over the lines available now and returns the
+# result table; a later run resumes from the checkpoint and adds new lines.
+
+def _stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    return job_folder(spark, data_dir, "streams", name)
+
+
+def stream_import_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import uploaded lines as they arrive, quarantining invalid ones."""
+    folder = _stream_folder(spark, data_dir, "import")
+    streams.import_stream(spark, table_path(data_dir, UPLOADS), folder, f"{folder}/_checkpoint")
+    return streams.read_imported(spark, folder)
+
+
+def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of uploaded lines, kept current as lines arrive."""
+    folder = _stream_folder(spark, data_dir, "monthly_totals")
+    streams.monthly_totals_stream(spark, table_path(data_dir, UPLOADS), folder,
+                                  f"{folder}/_checkpoint")
+    return streams.read_monthly_totals(spark, folder)
+
+
+def stream_company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-company totals of uploaded lines, kept current as lines arrive."""
+    folder = _stream_folder(spark, data_dir, "company_totals")
+    streams.company_totals_stream(spark, table_path(data_dir, UPLOADS), folder,
+                                  f"{folder}/_checkpoint")
+    return streams.read_company_totals(spark, folder)
+
+
+def stream_reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of each sent file, kept current as its lines arrive."""
+    folder = _stream_folder(spark, data_dir, "reconcile")
+    streams.reconcile_stream(spark, table_path(data_dir, UPLOADS), folder, f"{folder}/_checkpoint")
+    return streams.read_reconciled(spark, folder, read_manifest(spark, data_dir))
+
+
+def stream_top_companies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five companies per year of raw plus uploaded rows, kept current as lines arrive."""
+    folder = _stream_folder(spark, data_dir, "top_companies")
+    raw = read_raw(spark, data_dir)
+    streams.top_companies_stream(spark, table_path(data_dir, UPLOADS), raw, folder,
+                                 f"{folder}/_checkpoint")
+    return streams.read_top_companies(spark, folder, raw)

@@ -33,12 +33,17 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table is at ``path``."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return fs.exists(hadoop_path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a committed table is at ``path`` (its ``_SUCCESS`` marker is present)."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def replace_and_read(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
