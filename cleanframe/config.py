@@ -57,9 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Version of the layout of written tables and streaming state. A new layout
+# starts in a new folder instead of resuming state it cannot read.
+LAYOUT_VERSION = "1"
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint root for one job's tables."""
-    return "/".join([checkpoint_root(spark), "cleanframe", *parts])
+    return "/".join([checkpoint_root(spark), "cleanframe", f"v{LAYOUT_VERSION}", *parts])
 
 
 def input_tag(*paths: str) -> str:
