@@ -52,9 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "cleanframe writes its tables under spark.checkpoint.dir; "
             "set it to a shared folder for this cluster")
-    root = tempfile.mkdtemp(prefix="cleanframe-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cleanframe-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 # Version of the layout of written tables and streaming state. A new layout

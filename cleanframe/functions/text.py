@@ -53,8 +53,15 @@ def col_of(c: str | Column) -> Column:
 
 
 def fold(c: str | Column) -> Column:
-    """Lower-case the text and remove accents; spaces and other characters stay."""
-    return F.translate(F.lower(col_of(c)), _ACCENTED, _BASES)
+    """Lower-case the text and remove accents; spaces and other characters stay.
+
+    Text whose byte length equals its character length is pure ASCII and
+    carries no accents, so it skips the accent table.
+    """
+    c = col_of(c)
+    lowered = F.lower(c)
+    return F.when(F.octet_length(c) == F.length(c), lowered).otherwise(
+        F.translate(lowered, _ACCENTED, _BASES))
 
 
 def ci(c: str | Column, collation: str = CI_AI) -> Column:

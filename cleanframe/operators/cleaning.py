@@ -44,9 +44,9 @@ def parse_date_column(df: DataFrame, col: str, strict: bool = True) -> DataFrame
     """
     if not strict:
         return df.withColumn(col, parse_mdy(col))
-    checked = df.filter(F.when(is_unparseable_mdy(col), parse_mdy_strict(col).isNotNull())
+    checked = df.filter(F.when(is_unparseable_mdy(col), parse_mdy_strict(col, col).isNotNull())
                         .otherwise(F.lit(True)))
-    return checked.withColumn(col, parse_mdy_strict(col, col))
+    return checked.withColumn(col, parse_mdy(col))
 
 
 def retype_column(df: DataFrame, col: str, dtype: str) -> DataFrame:

@@ -36,6 +36,7 @@ from cleanframe.operators.cleaning import (
 )
 from cleanframe.operators.dedup import find_duplicates, number_duplicates, remove_duplicates
 from cleanframe.sources.schemas import EVENT_COLUMNS
+from cleanframe.sources.tables import spread
 
 # Fixed values of the workflow: the industry label family to unify, the
 # country whose spellings carry stray periods, and the company whose
@@ -105,7 +106,7 @@ def drop_rows_without_measures(df: DataFrame) -> DataFrame:
 
 def clean_layoffs(raw: DataFrame, collation: str = CI_AI) -> DataFrame:
     """The whole workflow as one lazy plan; see the module docstring."""
-    return (deduplicate(raw, collation)
+    return (deduplicate(spread(raw), collation)
             .transform(trim_company)
             .transform(lambda d: unify_crypto(d, collation))
             .transform(lambda d: repair_united_states(d, collation))

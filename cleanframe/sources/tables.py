@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    A Parquet file is split by row group, so a small table in one large row
+    group is read by a single task, and every per-row expression and the
+    map side of the first aggregation would run on one core. One round-robin
+    shuffle spreads the rows first. Inputs with at least as many partitions
+    as the cluster has cores are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
