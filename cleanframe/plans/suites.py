@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,19 +19,32 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+# Analyses written at the same time. Each is a separate Spark job over the
+# same clean table; after its aggregation a job has few tasks, so running
+# several at once keeps the cluster's task slots busy.
+CONCURRENT_WRITES = 4
+
+
 def write_analyses(spark: SparkSession, clean: DataFrame, out_dir: str,
-                   analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+                   analyses: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                   concurrent_writes: int = CONCURRENT_WRITES) -> DataFrame:
     """Write each analysis of ``clean`` to ``out_dir/<name>`` and report its row count.
 
     Every table replaces an earlier one, so a rerun after a stop rewrites
-    all of them. Row counts are read from the written files' footers.
+    all of them. Up to ``concurrent_writes`` tables are written at once; a
+    failed write fails the report once the other writes have ended. Row
+    counts are read from the written files' footers.
     """
     analyses = analyses or ANALYSES
-    report = []
-    for name, analysis in analyses.items():
+
+    def write_one(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
+        name, analysis = item
         path = f"{out_dir.rstrip('/')}/{name}"
         write_table(analysis(clean), path)
-        report.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        report = list(pool.map(write_one, analyses.items()))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
