@@ -7,7 +7,7 @@ the previous table in place and a rerun produces the same table again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cleanframe.sources.schemas import RAW_SCHEMA
@@ -106,3 +106,12 @@ def insert_rows(df: DataFrame, path: str) -> None:
     aligned = df.toDF(*target.columns)
     aligned = aligned.select([aligned[f.name].cast(f.dataType) for f in target.schema.fields])
     append_table(aligned, path)
+
+
+def insert_derived(df: DataFrame, path: str, extra: dict[str, Column]) -> None:
+    """Append ``df`` with computed columns added after its own (``INSERT ... SELECT *, expr``).
+
+    The computed columns are evaluated per row in the same scan that writes
+    them, so storing a derived table costs no extra pass over the input.
+    """
+    insert_rows(df.withColumns(extra), path)
