@@ -83,27 +83,32 @@ def validate_clean_table(clean: DataFrame, collation: str = CI_AI, strict: bool
     With ``strict``, computing the result fails the job when any check has
     violations; the error names the failing checks.
     """
-    row_checks = clean.agg(
-        F.count_if(has_outer_space("company")).alias("company_outer_spaces"),
-        F.count_if(ci_startswith("industry", CRYPTO_PREFIX, collation)
-                   & (F.col("industry") != F.lit(CRYPTO_LABEL))).alias("crypto_variants"),
-        F.count_if(ci_startswith("country", US_PREFIX, collation)
-                   & F.col("country").endswith(".")).alias("us_trailing_period"),
-        F.count_if(F.col(MEASURES[0]).isNull() & F.col(MEASURES[1]).isNull()).alias("no_measures"),
-        F.count_if(F.col("industry") == F.lit("")).alias("blank_industry"))
-    per_company = (clean.filter(F.col("company").isNotNull())
-                   .groupBy(ci("company", collation))
-                   .agg(F.count_if(F.col("industry").isNull()).alias("missing"),
-                        F.count_if(F.col("industry").isNotNull()).alias("known")))
-    missed = per_company.agg(F.coalesce(F.sum(F.when(F.col("known") > 0, F.col("missing"))),
-                                        F.lit(0)).alias("missed_backfill"))
-
-    def as_rows(counts: DataFrame, names: list[str]) -> DataFrame:
-        return counts.select(F.inline(F.array(*[
-            F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("violations"))
-            for n in names])))
-
-    report = as_rows(row_checks, CHECKS[:-1]).unionByName(as_rows(missed, CHECKS[-1:]))
+    # One pass over the clean table: an aggregate per company carries the row
+    # checks along, so the plan that produces the table runs only once. The
+    # partial aggregate collapses a company's rows before the shuffle, however
+    # many rows one company holds.
+    row_checks = {
+        "company_outer_spaces": has_outer_space("company"),
+        "crypto_variants": ci_startswith("industry", CRYPTO_PREFIX, collation)
+        & (F.col("industry") != F.lit(CRYPTO_LABEL)),
+        "us_trailing_period": ci_startswith("country", US_PREFIX, collation)
+        & F.col("country").endswith("."),
+        "no_measures": F.col(MEASURES[0]).isNull() & F.col(MEASURES[1]).isNull(),
+        "blank_industry": F.col("industry") == F.lit(""),
+    }
+    per_company = clean.groupBy(ci("company", collation).alias("_company")).agg(
+        *[F.count_if(check).alias(name) for name, check in row_checks.items()],
+        F.count_if(F.col("industry").isNull()).alias("_missing"),
+        F.count_if(F.col("industry").isNotNull()).alias("_known"))
+    # A row without an industry was missed by backfill when another row of
+    # its company (a NULL company has none) has one.
+    missed = F.when(F.col("_company").isNotNull() & (F.col("_known") > 0), F.col("_missing"))
+    totals = per_company.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_checks],
+        F.coalesce(F.sum(missed), F.lit(0)).alias("missed_backfill"))
+    report = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("violations"))
+        for n in CHECKS])))
     passed = F.col("violations") == 0
     if strict:
         passed = F.when(passed, F.lit(True)).otherwise(F.raise_error(

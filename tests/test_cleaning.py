@@ -10,7 +10,8 @@ import datetime as dt
 import pytest
 
 from cleanframe.plans import analyses, cleaning
-from cleanframe.sources.schemas import RAW_SCHEMA
+from cleanframe.plans.profiling import CHECKS, validate_clean_table
+from cleanframe.sources.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 
 D = dt.date
 US = "United States"
@@ -143,3 +144,41 @@ def test_empty_input(spark):
     for name, analysis in analyses.ANALYSES.items():
         result = analysis(clean).collect()
         assert len(result) == (1 if name in ("peak_values", "date_range") else 0), name
+
+
+# Made-up clean-table rows, each breaking at most one promise of cleaning.
+# company, industry, total_laid_off, percentage_laid_off, country
+CHECKED_ROWS = [
+    (" Acme", "Retail", 10, "0.1", US),           # company_outer_spaces
+    ("Beta", "Crypto Currency", 10, "0.1", US),   # crypto_variants
+    ("Gamma", "Crypto", 10, "0.1", "United States."),  # us_trailing_period
+    ("Delta", "Retail", None, None, US),          # no_measures
+    ("Epsilon", "", 10, "0.1", US),               # blank_industry
+    ("Zeta", None, 10, "0.1", US),                # missed_backfill: its company has an industry
+    ("ZETA", "Travel", 10, "0.1", US),
+    ("Eta", None, 10, "0.1", US),                 # no donor in its company: not missed
+    (None, None, 10, "0.1", US),                  # NULL company: never a donor group
+    (None, "Retail", 10, "0.1", US),
+]
+
+
+def _clean_table(spark, rows):
+    full = [(c, "Somewhere", i, t, p, D(2023, 1, 5), "Seed", k, 1) for c, i, t, p, k in rows]
+    return spark.createDataFrame(full, CLEAN_SCHEMA)
+
+
+def test_validation_counts_each_broken_promise_once(spark):
+    report = {r.check: (r.violations, r.passed)
+              for r in validate_clean_table(_clean_table(spark, CHECKED_ROWS)).collect()}
+    assert report == {name: (1, False) for name in CHECKS}
+
+
+def test_validation_passes_a_clean_table_and_fails_strictly_otherwise(spark):
+    good = _clean_table(spark, [r for r in CHECKED_ROWS if r[0] in ("ZETA", "Eta", None)])
+    report = validate_clean_table(good, strict=True).collect()
+    assert sorted(r.check for r in report) == sorted(CHECKS)
+    assert all(r.violations == 0 and r.passed for r in report)
+    empty = validate_clean_table(good.limit(0), strict=True).collect()
+    assert all(r.violations == 0 for r in empty)
+    with pytest.raises(Exception, match="crypto_variants"):
+        validate_clean_table(_clean_table(spark, CHECKED_ROWS[1:2]), strict=True).collect()
