@@ -48,21 +48,18 @@ def dense_rank_within(df: DataFrame, partition: Sequence[str], measure: str, ali
     """Dense rank of ``measure`` descending within ``partition`` (with ``max_rank``).
 
     Equal values share a rank and ranks have no gaps; NULL ranks after every
-    known value. The rank depends only on the distinct values of a partition,
-    so it is computed over those and joined back on the value (NULL matching
-    NULL). With ``max_rank``, values beyond it are dropped before the join, so
-    ties can yield more rows than ``max_rank``.
+    known value. ``df`` is meant to hold aggregated rows (one per group and
+    partition), so a window partition holds groups, not events. The rank is
+    taken over ``df`` itself rather than joined back from its distinct values,
+    so the plan that produces ``df`` runs once. With ``max_rank``, rows ranked
+    beyond it are dropped, so ties can yield more rows than ``max_rank``; Spark
+    then also keeps only the top ranks of each partition before the shuffle.
     """
-    partition = list(partition)
-    values = df.select(*partition, measure).distinct()
     order = Window.partitionBy(*partition).orderBy(F.col(measure).desc_nulls_last())
-    ranks = values.withColumn(alias, F.dense_rank().over(order).cast("int"))
+    ranked = df.withColumn(alias, F.dense_rank().over(order).cast("int"))
     if max_rank is not None:
-        ranks = ranks.filter(F.col(alias) <= max_rank)
-    keys = [*partition, measure]
-    ranks = ranks.withColumnsRenamed({c: f"_r_{c}" for c in keys})
-    joined = df.join(ranks, [df[c].eqNullSafe(ranks[f"_r_{c}"]) for c in keys], "inner")
-    return joined.select(*df.columns, alias)
+        ranked = ranked.filter(F.col(alias) <= max_rank)
+    return ranked
 
 
 def top_ranks_per_group(df: DataFrame, partition: Sequence[str], measure: str, alias: str,
