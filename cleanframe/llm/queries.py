@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanframe.llm import decontamination, exact, language, mixing, packing, pages, quality, simhash, substring
+from cleanframe.llm import decontamination, exact, language, lines, mixing, packing, pages, quality, simhash, substring
 from cleanframe.llm.shipping import ship_library
 
 
@@ -75,3 +75,8 @@ def packed_tokens(spark: SparkSession, data_dir: str, vocabulary_dir: str | None
     """Pack all documents into rows of 2,048 token ids; ``vocabulary_dir`` defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_tokens(_table(spark, data_dir, "documents"), packing.Vocabulary.load(spark, path), row_tokens=2048)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove lines that are at least 80 % similar to an earlier line."""
+    return lines.remove_repeated_lines(_table(spark, data_dir, "documents"), similarity=0.8)
