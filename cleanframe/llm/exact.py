@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from cleanframe.llm.storage import Scratch
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB, without the megabytes that it would set aside for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -34,16 +38,15 @@ def remember_texts(spark: SparkSession, path: str, checkpoint: str, digest=sha25
     place = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     seen = (documents.select(digest(F.coalesce("text", F.lit(""))).alias("digest"), place.alias("place"))
             .groupBy("digest").agg(F.max("place").alias("place"), F.count("*").alias("group_size")))
-    former = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    former = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (seen.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
          .option("checkpointLocation", checkpoint).start().awaitTermination())
     finally:
-        if former is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, former)
+        for key, value in former.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.format("statestore").load(checkpoint).select(
         "key.digest", F.col("value.max.doc_id").alias("keep_id"), "value.max.file", "value.max.row",
         F.col("value.count").alias("group_size"))
