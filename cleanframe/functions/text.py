@@ -26,23 +26,31 @@ CI_AI = "ci_ai"
 BINARY = "binary"
 
 
+# Letters that Unicode does not decompose but collation orders as a plain letter.
+PLAIN_LETTERS = {"đ": "d", "ð": "d", "ħ": "h", "ŀ": "l", "ł": "l", "ø": "o", "ſ": "s", "ς": "σ", "ϲ": "σ"}
+# Letters that collation orders as two.
+LETTER_PAIRS = {"æ": "ae", "œ": "oe", "ß": "ss"}
+
+
 def _accent_table() -> tuple[str, str]:
     """Characters that are a base letter plus accents, mapped to the base letter.
 
     Built from the Unicode decomposition of every character in the Latin,
     Greek and Cyrillic blocks and Latin Extended Additional: a character whose
     compatibility decomposition is one letter or digit followed only by
-    combining marks maps to that letter or digit.
+    combining marks maps to that letter or digit. Combining marks that stand
+    on their own come last and without a counterpart, so they are removed.
     """
-    source, target = [], []
+    source, target = list(PLAIN_LETTERS), list(PLAIN_LETTERS.values())
     for cp in list(range(0x00C0, 0x0530)) + list(range(0x1E00, 0x2000)):
         ch = chr(cp)
         parts = unicodedata.normalize("NFKD", ch)
         base = "".join(p for p in parts if not unicodedata.combining(p))
         if len(base) == 1 and base.isalnum() and base != ch and len(parts) > 1:
             source.append(ch)
-            target.append(base)
-    return "".join(source), "".join(target)
+            target.append(PLAIN_LETTERS.get(base, base))
+    marks = [chr(cp) for cp in range(0x0300, 0x0370)]
+    return "".join(source + marks), "".join(target)
 
 
 _ACCENTED, _BASES = _accent_table()
@@ -60,8 +68,10 @@ def fold(c: str | Column) -> Column:
     """
     c = col_of(c)
     lowered = F.lower(c)
-    return F.when(F.octet_length(c) == F.length(c), lowered).otherwise(
-        F.translate(lowered, _ACCENTED, _BASES))
+    plain = F.translate(lowered, _ACCENTED, _BASES)
+    for letter, pair in LETTER_PAIRS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(pair))
+    return F.when(F.octet_length(c) == F.length(c), lowered).otherwise(plain)
 
 
 def ci(c: str | Column, collation: str = CI_AI) -> Column:

@@ -33,7 +33,18 @@ from cleanframe.sources.schemas import (
     RAW_SCHEMA,
     UPLOAD_SCHEMA,
 )
-from cleanframe.sources.tables import read_table, replace_and_read, table_path, write_table
+from cleanframe.sources.tables import (
+    create_typed_table,
+    insert_rows,
+    is_folder,
+    read_table,
+    replace_and_read,
+    spread,
+    table_exists,
+    table_path,
+    table_version,
+    write_table,
+)
 from cleanframe.streaming import uploads as streams
 
 RAW = "layoffs_raw"
@@ -54,18 +65,21 @@ def job_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table as a lazy plan over the raw table."""
-    return cleaning.clean_layoffs(read_raw(spark, data_dir))
+    """The clean table, written once for each version of the raw table and then read by every job."""
+    target = job_folder(spark, data_dir, "clean", table_version(spark, raw_path(data_dir)))
+    if not table_exists(spark, target):
+        write_table(cleaning.clean_layoffs(spread(read_raw(spark, data_dir))), target)
+    return read_table(spark, target, CLEAN_SCHEMA)
 
 
 # ---------------------------------------------------------------- cleaning steps
 
 def staging_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table into an empty staging table of the same shape, leaving raw untouched."""
-    raw = read_raw(spark, data_dir)
     target = job_folder(spark, data_dir, "layoffs_staging")
-    staged = raw.limit(0).unionByName(raw)
-    return replace_and_read(staged, target, RAW_SCHEMA)
+    staging = create_typed_table(spark, target, RAW_SCHEMA)
+    insert_rows(read_raw(spark, data_dir), target)
+    return read_table(spark, target, staging.schema)
 
 
 def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,15 +340,12 @@ def upload_quality_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
                                             read_uploads(spark, data_dir))
 
 
-def _applied(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = job_folder(spark, data_dir, "uploads")
-    return uploads.apply_uploads(spark, read_uploads(spark, data_dir), f"{folder}/applied",
-                                 f"{folder}/quarantine_applied")
-
-
 def append_uploads_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table with every valid upload line appended exactly once."""
-    return uploads.raw_with_uploads(read_raw(spark, data_dir), _applied(spark, data_dir))
+    """Append every valid upload line once to a working copy of the raw table, and return that table."""
+    folder = job_folder(spark, data_dir, "uploads", table_version(spark, raw_path(data_dir)))
+    table = uploads.append_uploads(spark, read_raw(spark, data_dir), read_uploads(spark, data_dir),
+                                   f"{folder}/layoffs_raw")
+    return table.select(EVENT_COLUMNS)
 
 
 def clean_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +366,15 @@ def refresh_analyses_with_uploads(spark: SparkSession, data_dir: str) -> DataFra
 # result table; a later run resumes from the checkpoint and adds new lines.
 
 def _stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    return job_folder(spark, data_dir, "streams", name)
+    """Where a stream keeps its progress and results.
+
+    A stream remembers which files it has read by their paths. New files in a
+    folder are read next time, but a single file that was rewritten would be
+    passed over, so each version of it gets a folder of its own.
+    """
+    path = table_path(data_dir, UPLOADS)
+    version = [] if is_folder(spark, path) else [table_version(spark, path)]
+    return job_folder(spark, data_dir, "streams", name, *version)
 
 
 def stream_import_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,9 +85,9 @@ def peer_pairs_summary(df: DataFrame, key: str, col: str, recipients: Column,
 
     This answers "which values could fill this row" without pairing every
     recipient with every donor row, which grows with the square of a key
-    group's size.
+    group's size. Blank values fill nothing and are no candidates.
     """
-    donors = (df.filter(F.col(col).isNotNull() & F.col(key).isNotNull())
+    donors = (df.filter((F.col(col) != "") & F.col(key).isNotNull())
               .groupBy(ci(key, collation).alias("_key"), F.col(col).alias("donor_value"))
               .agg(F.count(F.lit(1)).alias("donor_rows"), F.min(key).alias("donor_key")))
     wanted = df.filter(recipients & F.col(key).isNotNull())

@@ -111,7 +111,8 @@ def validate_clean_table(clean: DataFrame, collation: str = CI_AI, strict: bool
         for n in CHECKS])))
     passed = F.col("violations") == 0
     if strict:
-        passed = F.when(passed, F.lit(True)).otherwise(F.raise_error(
+        # As a filter, so that the check also runs when nothing reads the column.
+        report = report.filter(F.when(passed, F.lit(True)).otherwise(F.raise_error(
             F.concat(F.lit("clean table check failed: "), F.col("check"), F.lit(" has "),
-                     F.col("violations").cast("string"), F.lit(" violations"))))
+                     F.col("violations").cast("string"), F.lit(" violations")))))
     return report.withColumn("passed", passed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA, QUARANTINE_SCHEMA
-from cleanframe.sources.tables import append_table, read_table, table_exists, write_table
+from cleanframe.sources.tables import append_table, holds_rows, read_table, write_table
 from cleanframe.sources.uploads import LINE_KEY, distinct_lines, parse_upload_lines
 
 
@@ -102,30 +102,21 @@ def upload_quality_by_sender(manifest: DataFrame, uploads: DataFrame) -> DataFra
         F.coalesce(F.sum("invalid_lines"), F.lit(0)).cast("bigint").alias("invalid_lines"))
 
 
-def apply_uploads(spark: SparkSession, uploads: DataFrame, applied_path: str,
-                  quarantine_path: str) -> DataFrame:
-    """Append every valid line not yet applied to the applied-lines table; return that table.
+def append_uploads(spark: SparkSession, raw: DataFrame, uploads: DataFrame, path: str) -> DataFrame:
+    """Append every valid upload line that is not yet there to the raw table at ``path``; return the table.
 
-    The applied-lines table holds each appended row with its file and line
-    number, so it is also the record of what has been applied. New lines are
-    found with an anti-join against it and added in one append, which Spark
-    commits as a whole: a job that stops before the commit adds nothing, and
-    a rerun after the commit finds its lines already recorded. Any split of
-    the lines into batches therefore yields each valid line exactly once.
-    Invalid lines are added to the quarantine table the same way.
+    The first call copies ``raw`` there, which itself stays untouched. Appended
+    rows carry their ``upload_id`` and ``line_no``, which are NULL for others, so
+    one append both adds a line and records it. Spark commits an append as a
+    whole: a job that stops before the commit adds nothing, and a rerun after
+    it finds the lines there. Any split of the lines into batches therefore
+    adds each valid line exactly once.
     """
-    parsed = parsed_lines(uploads)
-    for rows, path, schema in [(imported_rows(parsed), applied_path, IMPORTED_SCHEMA),
-                               (quarantined_rows(parsed), quarantine_path, QUARANTINE_SCHEMA)]:
-        if table_exists(spark, path):
-            done = read_table(spark, path, schema).select(*LINE_KEY)
-            rows = rows.join(done, LINE_KEY, "left_anti")
-            append_table(rows, path)
-        else:
-            write_table(rows, path)
-    return read_table(spark, applied_path, IMPORTED_SCHEMA)
-
-
-def raw_with_uploads(raw: DataFrame, applied: DataFrame) -> DataFrame:
-    """The raw table plus every applied upload line, as one multiset of raw rows."""
-    return raw.select(EVENT_COLUMNS).unionByName(applied.select(EVENT_COLUMNS))
+    if not holds_rows(spark, path):
+        write_table(raw.select(*EVENT_COLUMNS, *[F.lit(None).cast(IMPORTED_SCHEMA[c].dataType).alias(c)
+                                                 for c in LINE_KEY]), path)
+    schema = read_table(spark, path, IMPORTED_SCHEMA).select(*EVENT_COLUMNS, *LINE_KEY).schema
+    recorded = read_table(spark, path, schema).filter("upload_id is not null").select(*LINE_KEY)
+    new = imported_rows(parsed_lines(uploads)).join(recorded, LINE_KEY, "left_anti")
+    append_table(new.select(*EVENT_COLUMNS, *LINE_KEY), path)
+    return read_table(spark, path, schema)

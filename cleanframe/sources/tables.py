@@ -7,6 +7,8 @@ the previous table in place and a rerun produces the same table again.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,7 +26,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than that.
+    """Spread the rows of a scan over all cores when it yields fewer partitions than that.
 
     A Parquet file is split by row group, so a small table in one large row
     group is read by a single task, and every per-row expression and the
@@ -56,6 +58,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A tag that changes whenever a file of the table at ``path`` is added, removed or rewritten."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
+
+
+def holds_rows(spark: SparkSession, path: str) -> bool:
+    """True when a committed data file is at ``path``, whatever markers the committer leaves."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/part-*")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder of files, not a single file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table is at ``path`` (its ``_SUCCESS`` marker is present)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -82,6 +111,7 @@ def import_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SC
             .option("header", True)
             .option("nullValue", "NULL")
             .option("emptyValue", "")
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(path))
 

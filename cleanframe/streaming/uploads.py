@@ -43,23 +43,18 @@ from cleanframe.sources.tables import path_exists, table_exists, write_table
 from cleanframe.sources.uploads import LINE_KEY, parse_upload_lines
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """A landing folder, or the folder and name of a single Parquet file."""
-    if path.rstrip("/").endswith(".parquet"):
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return folder, name
-    return path, None
-
-
 def upload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Uploaded lines as a stream from a landing folder (or one Parquet file in a folder)."""
-    folder, name = _split(path)
+    """Uploaded lines as a stream from a landing folder, a pattern of folders or a single Parquet file.
+
+    The file source takes a single file only when it matches a pattern, so the
+    last character of a plain path becomes a pattern of itself.
+    """
+    path = path.rstrip("/")
+    pattern = path if set("*?[{") & set(path) else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -81,7 +76,7 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     """Every written batch of a folder, or an empty table when none was written yet."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).select(schema.fieldNames())
+    return spark.read.schema(schema).parquet(root).select(schema.fieldNames())
 
 
 def distinct_upload_lines(lines: DataFrame) -> DataFrame:

@@ -182,3 +182,6 @@ def test_validation_passes_a_clean_table_and_fails_strictly_otherwise(spark):
     assert all(r.violations == 0 for r in empty)
     with pytest.raises(Exception, match="crypto_variants"):
         validate_clean_table(_clean_table(spark, CHECKED_ROWS[1:2]), strict=True).collect()
+    # A consumer that does not read the verdict still fails.
+    with pytest.raises(Exception, match="clean table check failed"):
+        validate_clean_table(_clean_table(spark, CHECKED_ROWS[1:2]), strict=True).count()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cleanframe.functions.text import fold
 from cleanframe.functions import (
     ci,
     ci_startswith,
@@ -73,3 +74,10 @@ def test_unquote_csv(spark):
     assert one(spark, unquote_csv, '"say ""hi"""') == 'say "hi"'
     assert one(spark, unquote_csv, '"') == '"'
     assert one(spark, unquote_csv, "plain") == "plain"
+
+
+def test_fold_matches_what_collation_ignores(spark):
+    pairs = [("e\u0301", "e"), ("İ", "i"), ("Ø", "o"), ("Ł", "l"), ("ß", "ss"), ("ς", "σ"), ("Ǿ", "o"), ("Æ", "ae")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    assert df.filter(fold("a") != fold("b")).count() == 0
+    assert spark.createDataFrame([("é ", "e")], "a string, b string").filter(fold("a") == fold("b")).count() == 0

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from cleanframe import jobs
 from cleanframe.plans import uploads
+from cleanframe.plans.analyses import top_companies_per_year
+from cleanframe.plans.cleaning import clean_layoffs
 from cleanframe.streaming import uploads as streams
 
 
@@ -59,3 +61,42 @@ def test_reconcile_stream_matches_batch(spark, sample_dir, scratch):
     all_lines = lines.unionByName(lines.filter(F.abs(F.hash("upload_id", "line_no")) % 4 == 0))
     expected = uploads.reconcile_uploads(manifest, all_lines)
     assert got.exceptAll(expected).count() == 0 and got.count() == expected.count()
+
+
+def stream_jobs(spark, data_dir):
+    """Each stream job's result beside that of the batch job it must equal."""
+    lines = jobs.read_uploads(spark, data_dir)
+    imported = uploads.import_uploads(lines)
+    yield jobs.stream_import_uploads(spark, data_dir), imported
+    yield jobs.stream_reconcile_uploads(spark, data_dir), jobs.reconcile_uploads(spark, data_dir)
+    yield (jobs.stream_monthly_totals(spark, data_dir).agg(F.coalesce(F.sum("lines"), F.lit(0))),
+           imported.agg(F.count("*")))
+    yield (jobs.stream_company_totals(spark, data_dir).agg(F.coalesce(F.sum("lines"), F.lit(0))),
+           imported.agg(F.count("*")))
+    yield (jobs.stream_top_companies_per_year(spark, data_dir),
+           top_companies_per_year(clean_layoffs(jobs.append_uploads_to_raw(spark, data_dir))))
+
+
+def check_streams(spark, data_dir):
+    for got, expected in stream_jobs(spark, data_dir):
+        assert got.count() == expected.count()
+        assert got.exceptAll(expected.select(*expected.columns)).count() == 0
+
+
+def test_streams_read_folders_and_lines_added_later(spark, sample_dir, scratch):
+    jobs.read_manifest(spark, sample_dir).write.parquet(f"{scratch}/upload_manifest.parquet")
+    jobs.read_raw(spark, sample_dir).limit(300).write.parquet(f"{scratch}/layoffs_raw.parquet")
+    lines, path = jobs.read_uploads(spark, sample_dir), f"{scratch}/layoff_uploads.parquet"
+    lines.limit(0).write.parquet(path)
+    check_streams(spark, scratch)
+    for part in (0, 1):
+        lines.filter(F.col("line_no") % 2 == part).repartition(2).write.mode("append").parquet(path)
+        check_streams(spark, scratch)
+
+
+def test_a_rewritten_file_is_read_again(spark, sample_dir, scratch):
+    lines = jobs.read_uploads(spark, sample_dir).toPandas()
+    for size in (50, 200):
+        lines.head(size).to_parquet(f"{scratch}/layoff_uploads.parquet", coerce_timestamps="us")
+        got = jobs.stream_import_uploads(spark, scratch)
+        assert got.count() == uploads.import_uploads(jobs.read_uploads(spark, scratch)).count() > 0

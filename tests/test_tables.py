@@ -88,3 +88,9 @@ def test_created_table_types_are_declared_not_inferred(spark, scratch):
     created = create_typed_table(spark, f"{scratch}/t", schema)
     insert_rows(spark.createDataFrame([(1, "a")], "a int, b string"), f"{scratch}/t")
     assert read_table(spark, f"{scratch}/t", schema).schema == created.schema
+
+
+def test_csv_with_doubled_quotes(spark, scratch):
+    with open(f"{scratch}/raw.csv", "w") as file:
+        file.write(",".join(RAW_SCHEMA.fieldNames()) + '\n"say ""hi"", Inc.",Oslo,,5,0.1,1/2/2023,Seed,Norway,3\n')
+    assert import_raw_csv(spark, f"{scratch}/raw.csv").first()["company"] == 'say "hi", Inc.'

@@ -65,19 +65,18 @@ def test_reconcile_statuses(spark):
     assert quality == {"x": (2, 1, 0, 1, 2, 0), None: (1, 0, 1, 0, 1, 0)}
 
 
-def test_apply_uploads_exactly_once_across_batches_and_reruns(spark, scratch):
-    df = spark.createDataFrame(LINES, UPLOAD_SCHEMA)
-    applied, quarantine = f"{scratch}/applied", f"{scratch}/quarantine"
-    first = df.filter(F.col("line_no") <= 12)
-    second = df.filter(F.col("line_no") > 8)            # overlaps the first batch
-    uploads.apply_uploads(spark, first, applied, quarantine)
-    uploads.apply_uploads(spark, second, applied, quarantine)
-    uploads.apply_uploads(spark, second, applied, quarantine)  # a rerun after a stop
-    result = uploads.apply_uploads(spark, df, applied, quarantine)
-    expected = uploads.import_uploads(df)
-    assert result.count() == expected.count()
-    assert result.exceptAll(expected).count() == 0
-    assert spark.read.parquet(quarantine).count() == len(EXPECTED_REASONS)
+def test_each_upload_line_is_appended_once_across_batches_and_reruns(spark, sample_dir, scratch):
+    lines = spark.createDataFrame(LINES, UPLOAD_SCHEMA)
+    raw, table = jobs.read_raw(spark, sample_dir), f"{scratch}/layoffs_raw"
+    first = lines.filter(F.col("line_no") <= 12)
+    second = lines.filter(F.col("line_no") > 8)            # overlaps the first batch
+    for batch in (first, second, second, lines):           # the third is a rerun after a stop
+        result = uploads.append_uploads(spark, raw, batch, table)
+    added = result.filter("upload_id is not null")
+    expected = uploads.import_uploads(lines).select(added.columns)
+    assert added.count() == expected.count() and added.exceptAll(expected).count() == 0
+    kept = result.filter("upload_id is null").select(raw.columns)
+    assert kept.count() == raw.count() and kept.exceptAll(raw).count() == 0
 
 
 def test_append_uploads_keeps_raw_rows(spark, sample_dir):
