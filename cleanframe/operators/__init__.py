@@ -5,21 +5,13 @@ from cleanframe.operators.aggregate import (
     count_distinct_collated,
     distinct_mapping,
     distinct_values,
-    global_extremes,
-    group_distinct,
     sum_by,
-    sum_by_keys,
-    sum_by_period,
 )
 from cleanframe.operators.audit import (
     filter_all_null,
     filter_any_of,
-    filter_compare,
-    filter_equals,
-    filter_not_null,
     filter_null_or_blank,
     filter_prefix,
-    filter_text_as_number,
     peer_pairs_summary,
     preview_transform,
 )
@@ -28,11 +20,9 @@ from cleanframe.operators.cleaning import (
     blank_to_null,
     canonicalize_prefix,
     drop_all_null_rows,
-    drop_column,
     override_by_key,
     parse_date_column,
     peer_values,
-    retype_column,
     strip_trailing_where,
     trim_column,
 )
@@ -42,7 +32,6 @@ from cleanframe.operators.window import (
     running_total,
     running_values_within,
     sort_by,
-    sort_by_position,
     top_k,
     top_ranks_per_group,
 )
@@ -50,11 +39,11 @@ from cleanframe.operators.window import (
 __all__ = [
     "backfill_from_peers", "blank_to_null", "canonicalize_prefix", "collated_sum",
     "count_distinct_collated", "dense_rank_within", "distinct_mapping", "distinct_values",
-    "drop_all_null_rows", "drop_column", "filter_all_null", "filter_any_of", "filter_compare",
-    "filter_equals", "filter_not_null", "filter_null_or_blank", "filter_prefix",
-    "filter_text_as_number", "find_duplicates", "global_extremes", "group_distinct",
+    "drop_all_null_rows", "filter_all_null", "filter_any_of",
+    "filter_null_or_blank", "filter_prefix",
+    "find_duplicates",
     "number_duplicates", "override_by_key", "parse_date_column", "peer_pairs_summary",
-    "peer_values", "preview_transform", "remove_duplicates", "retype_column", "running_total",
-    "running_values_within", "sort_by", "sort_by_position", "strip_trailing_where", "sum_by",
-    "sum_by_keys", "sum_by_period", "top_k", "top_ranks_per_group", "trim_column",
+    "peer_values", "preview_transform", "remove_duplicates", "running_total",
+    "running_values_within", "sort_by", "strip_trailing_where", "sum_by",
+    "top_k", "top_ranks_per_group", "trim_column",
 ]

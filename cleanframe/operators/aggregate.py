@@ -56,20 +56,6 @@ def sum_by(df: DataFrame, key: str, measure: str, alias: str, collation: str = C
     return collated_sum(df, [key], measure, alias, collation=collation)
 
 
-def sum_by_keys(df: DataFrame, keys: Sequence[str], measure: str, alias: str,
-                collated: Sequence[str] | None = None, collation: str = CI_AI) -> DataFrame:
-    """``SUM(measure)`` per composite key; plain keys group exactly."""
-    return collated_sum(df, keys, measure, alias, collated=collated, collation=collation)
-
-
-def sum_by_period(df: DataFrame, period: Column, name: str, measure: str, alias: str,
-                  keys: Sequence[str] = (), collation: str = CI_AI) -> DataFrame:
-    """``SUM(measure)`` per computed period, such as a month label."""
-    with_period = df.withColumn(name, period)
-    return collated_sum(with_period, [*keys, name], measure, alias, collated=list(keys),
-                        collation=collation)
-
-
 def distinct_values(df: DataFrame, col: str, collation: str = CI_AI) -> DataFrame:
     """One row per value group of ``col``, NULL included, shown by its smallest spelling.
 
@@ -88,20 +74,6 @@ def distinct_mapping(df: DataFrame, col: str, expr: Column, name: str,
     return distinct_values(df, col, collation).withColumn(name, expr)
 
 
-def global_extremes(df: DataFrame, maxima: Sequence[str] = (), minima: Sequence[str] = (),
-                    names: dict[str, str] | None = None) -> DataFrame:
-    """Ungrouped ``MAX`` and ``MIN``; text compares in binary order."""
-    names = names or {}
-    aggs = [F.min(c).alias(names.get(f"min:{c}", f"min_{c}")) for c in minima]
-    aggs += [F.max(c).alias(names.get(f"max:{c}", f"max_{c}")) for c in maxima]
-    return df.agg(*aggs)
-
-
-def group_distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``GROUP BY`` without aggregates: the distinct combinations."""
-    return df.select(*cols).distinct()
-
-
 def count_distinct_collated(df: DataFrame, col: str, collation: str = CI_AI) -> DataFrame:
     """Exact counts of distinct non-NULL values, collated and byte for byte."""
     spellings = df.select(col).distinct()

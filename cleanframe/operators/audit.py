@@ -10,35 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanframe.functions.numbers import text_equals_number
 from cleanframe.functions.text import CI_AI, ci, ci_equals, ci_startswith, is_null_or_blank
 
 
-def filter_equals(df: DataFrame, col: str, value: str, collation: str = CI_AI) -> DataFrame:
-    """Rows whose text equals ``value`` under the collation."""
-    return df.filter(ci_equals(col, value, collation))
-
-
-def filter_compare(df: DataFrame, col: str, op: str, n: int) -> DataFrame:
-    """Rows where ``col op n`` for an integer comparison."""
-    ops = {">": F.col(col) > n, ">=": F.col(col) >= n, "<": F.col(col) < n,
-           "<=": F.col(col) <= n, "=": F.col(col) == n, "!=": F.col(col) != n}
-    return df.filter(ops[op])
-
-
 def filter_prefix(df: DataFrame, col: str, prefix: str, collation: str = CI_AI) -> DataFrame:
     """Rows whose text starts with ``prefix`` under the collation."""
     return df.filter(ci_startswith(col, prefix, collation))
 
 
-def filter_not_null(df: DataFrame, exprs: Sequence[str | Column]) -> DataFrame:
-    """Rows where every expression is non-NULL."""
-    cond = F.lit(True)
-    for e in exprs:
-        cond = cond & (F.col(e) if isinstance(e, str) else e).isNotNull()
-    return df.filter(cond)
-
-
 def filter_all_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every one of ``cols`` is NULL."""
     cond = F.lit(True)
@@ -63,11 +42,6 @@ def filter_any_of(df: DataFrame, col: str, equals: Sequence[str] = (),
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def filter_text_as_number(df: DataFrame, col: str, n: int | float) -> DataFrame:
-    """Rows whose numeric text equals ``n`` ('1' and '1.0' both equal 1)."""
-    return df.filter(text_equals_number(col, n))
-
-
 def preview_transform(df: DataFrame, col: str, expr: Column, name: str = "proposed",
                       distinct: bool = True) -> DataFrame:
     """Each value beside its proposed replacement.

@@ -49,16 +49,6 @@ def parse_date_column(df: DataFrame, col: str, strict: bool = True) -> DataFrame
     return checked.withColumn(col, parse_mdy(col))
 
 
-def retype_column(df: DataFrame, col: str, dtype: str) -> DataFrame:
-    """``ALTER TABLE ... MODIFY COLUMN``: cast the column."""
-    return df.withColumn(col, F.col(col).cast(dtype))
-
-
-def drop_column(df: DataFrame, col: str) -> DataFrame:
-    """``ALTER TABLE ... DROP COLUMN``."""
-    return df.drop(col)
-
-
 def override_by_key(df: DataFrame, key: str, match: str, col: str, value: str,
                     collation: str = CI_AI) -> DataFrame:
     """Set ``col`` to ``value`` on every row whose ``key`` equals ``match``."""

@@ -75,11 +75,6 @@ def sort_by(df: DataFrame, *cols: str | Column, descending: bool = False) -> Dat
     return df.orderBy(*order)
 
 
-def sort_by_position(df: DataFrame, position: int, descending: bool = False) -> DataFrame:
-    """``ORDER BY n`` with a one-based column position."""
-    return sort_by(df, df.columns[position - 1], descending=descending)
-
-
 def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``measure``, NULLs last.
 

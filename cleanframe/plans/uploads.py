@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA, QUARANTINE_SCHEMA
+from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA
 from cleanframe.sources.tables import append_table, holds_rows, read_table, write_table
 from cleanframe.sources.uploads import LINE_KEY, distinct_lines, parse_upload_lines
 

@@ -1,8 +1,7 @@
 """Reading and writing tables.
 
-Every table is a Parquet folder read with a declared schema. Writers replace
-a table through Spark's commit protocol, so a job that stops half way leaves
-the previous table in place and a rerun produces the same table again.
+Every table is a Parquet folder read with a declared schema. Replacing a table
+deletes the previous one first: after a job that stops half way, run it again.
 """
 
 from __future__ import annotations
