@@ -20,6 +20,12 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(CODE_POINTS)), bool, CODE_POINTS)
 
 
+@lru_cache(maxsize=None)
+def letters_and_digits() -> np.ndarray:
+    """For each code point, whether it is a letter or stands for a number."""
+    return np.fromiter((chr(c).isalnum() for c in range(CODE_POINTS)), bool, CODE_POINTS)
+
+
 @lru_cache(maxsize=None)
 def capitals() -> np.ndarray:
     """For each code point, whether it is a capital letter."""
