@@ -10,6 +10,7 @@ DataFrame of its result; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cleanframe.config import input_tag, workspace
 from cleanframe.functions.dates import parse_mdy
@@ -24,7 +25,7 @@ from cleanframe.operators.audit import (
 )
 from cleanframe.operators.aggregate import distinct_mapping, distinct_values
 from cleanframe.operators.window import sort_by
-from cleanframe.plans import analyses, cleaning, profiling, suites, uploads
+from cleanframe.plans import analyses, cleaning, history, profiling, suites, uploads
 from cleanframe.sources.schemas import (
     CLEAN_SCHEMA,
     EVENT_COLUMNS,
@@ -194,6 +195,16 @@ year_totals = _analysis("year_totals")
 country_daily_totals = _analysis("country_daily_totals")
 
 
+def layoff_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's layoffs grouped into rounds more than 30 days apart."""
+    return history.layoff_rounds(clean(spark, data_dir))
+
+
+def estimate_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that report only a fraction, with a count estimated from the last known workforce."""
+    return history.estimate_missing_counts(clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- audits of the raw table
 
 def rows_without_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,6 +300,11 @@ def industry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.industry_conflicts(read_raw(spark, data_dir))
 
 
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning step did to the raw table."""
+    return profiling.cleaning_audit(spread(read_raw(spark, data_dir)))
+
+
 def validate_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per cleaning promise; computing it fails when any check fails."""
     return profiling.validate_clean_table(clean(spark, data_dir), strict=True)
@@ -361,6 +377,18 @@ def refresh_analyses_with_uploads(spark: SparkSession, data_dir: str) -> DataFra
                                     job_folder(spark, data_dir, "refresh_with_uploads"))
 
 
+def yearly_changes_after_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly company totals that the uploads changed, with old and new ranks."""
+    return history.yearly_changes(clean(spark, data_dir), clean_with_uploads(spark, data_dir))
+
+
+def project_incomplete_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's uploaded total, projected to what late reports will make of it."""
+    lines = read_uploads(spark, data_dir)
+    arrivals = lines.groupBy("upload_id", "line_no").agg(F.min("received_at").alias("received_at"))
+    return history.project_incomplete_months(uploads.import_uploads(lines).join(arrivals, ["upload_id", "line_no"]))
+
+
 # ---------------------------------------------------------------- streams
 # Each job runs its stream over the lines available now and returns the
 # result table; a later run resumes from the checkpoint and adds new lines.

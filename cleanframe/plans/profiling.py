@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanframe.functions.text import CI_AI, ci, ci_startswith, has_outer_space, trim_spaces
+from cleanframe.plans import cleaning
 from cleanframe.plans.cleaning import CRYPTO_LABEL, CRYPTO_PREFIX, MEASURES, US_PREFIX
 from cleanframe.sources.schemas import EVENT_COLUMNS, INT_COLUMNS
 
@@ -116,3 +117,43 @@ def validate_clean_table(clean: DataFrame, collation: str = CI_AI, strict: bool
             F.concat(F.lit("clean table check failed: "), F.col("check"), F.lit(" has "),
                      F.col("violations").cast("string"), F.lit(" violations")))))
     return report.withColumn("passed", passed)
+
+
+# The cleaning steps that change values, with the column each one changes.
+CHANGING_STEPS = [
+    ("trim_company", cleaning.trim_company, "company"),
+    ("unify_crypto_industry", cleaning.unify_crypto, "industry"),
+    ("repair_united_states", cleaning.repair_united_states, "country"),
+    ("parse_event_dates", cleaning.parse_event_dates, "date"),
+    ("override_airbnb_industry", cleaning.override_airbnb, "industry"),
+    ("blank_industry_to_null", cleaning.blank_industry_to_null, "industry"),
+    ("backfill_industry", cleaning.backfill_industry, "industry"),
+]
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """Per cleaning step: the rows before and after it, and the rows whose value it changed.
+
+    The steps run once, one after another, and mark the rows they change; one
+    aggregation then counts all marks. Parsing changes the type of every date,
+    so it counts each date that is not NULL.
+    """
+    rows = cleaning.deduplicate(raw)
+    for action, step, column in CHANGING_STEPS:
+        rows = step(rows.withColumn("_before", F.col(column)))
+        unchanged = F.col(column).isNull() if action == "parse_event_dates" else F.col(column).eqNullSafe(F.col("_before"))
+        rows = rows.withColumn(action, ~unchanged).drop("_before")
+    measured = F.coalesce(*[F.col(c).cast("string") for c in MEASURES]).isNotNull()
+    counts = rows.agg(F.count(F.lit(1)).alias("_distinct"), F.count_if(measured).alias("_clean"),
+                      *[F.count_if(action).alias(action) for action, _, _ in CHANGING_STEPS])
+    both = counts.unionByName(raw.agg(F.count(F.lit(1)).alias("_raw")), allowMissingColumns=True)
+    one = both.agg(*[F.max(c).alias(c) for c in both.columns])
+
+    none = F.lit(0).cast("bigint")
+    steps = [("remove_duplicates", F.col("_raw"), F.col("_distinct"), none),
+             *[(action, F.col("_distinct"), F.col("_distinct"), F.col(action)) for action, _, _ in CHANGING_STEPS],
+             ("drop_rows_without_measures", F.col("_distinct"), F.col("_clean"), none)]
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(action).alias("action"), rows_in.alias("rows_in"),
+                 rows_out.alias("rows_out"), changed.alias("changed_rows"))
+        for i, (action, rows_in, rows_out, changed) in enumerate(steps, 1)])))
