@@ -18,7 +18,8 @@ LAZY_JOBS = [
     "approx_distinct_companies_by_month", "approx_median_headcount_by_industry",
     "validate_clean_table", "industry_conflicts", "company_spelling_variants",
     "column_null_counts", "quarantine_uploads", "reconcile_uploads", "upload_quality_by_sender",
-    "donor_candidates",
+    "donor_candidates", "layoff_rounds", "estimate_missing_counts", "cleaning_audit",
+    "yearly_changes_after_uploads", "project_incomplete_months",
 ]
 
 
