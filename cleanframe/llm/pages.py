@@ -43,20 +43,23 @@ BESIDE = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pager|pagination|popup|promo\w*|"
     r"recommended|related|replies|respond|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|"
     r"subscription|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+ATTRIBUTE = re.compile(r"""(?<![^\s=/"'>])([^\s=/"'>]++)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What is nested deeper belongs to the element at this depth, as in browsers.
+MAX_DEPTH = 512
 
 
 class Element:
     """An element of a page: its tag, its parent, and its texts and elements in order."""
 
-    __slots__ = ("tag", "parent", "content", "dropped", "points", "length", "link_length")
+    __slots__ = ("tag", "parent", "depth", "content", "dropped", "points", "length", "link_length", "commas")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.depth = parent.depth + 1 if parent else 0
         self.content: list[str | Element] = []
         self.points = 0.0
-        self.length = self.link_length = 0
+        self.length = self.link_length = self.commas = 0
 
 
 def _stands_beside(tag: str, attributes: str, parent: Element) -> bool:
@@ -84,6 +87,8 @@ def parse(html: str) -> Element:
     """Build the tree of a page, as forgiving of missing end tags as browsers are."""
     root = at = Element("", None)
     position = 0
+    # Open elements that are nested too deeply for the tree.
+    deeper = 0
     while position < len(html):
         match = MARKUP.search(html, position)
         end = match.start() if match else len(html)
@@ -95,6 +100,11 @@ def parse(html: str) -> Element:
         if not match[2]:
             continue
         closing, tag = match[1], match[2].lower()
+        if closing and deeper:
+            deeper -= 1
+            if tag not in INLINE:
+                at.content.append(" ")
+            continue
         if closing:
             open_element = at
             while open_element.parent and open_element.tag != tag:
@@ -104,14 +114,19 @@ def parse(html: str) -> Element:
             continue
         if tag in ("html", "body") and any(e.tag == tag for e in _ancestors(at)):
             continue
-        at = _close_implied(at, tag)
+        holder = _close_implied(at, tag)
+        if holder is not at:
+            at, deeper = holder, 0
         element = Element(tag, at, at.dropped or _stands_beside(tag, match[3], at))
         at.content.append(element)
         if tag in RAW_TEXT:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(html, position)
             position = close.end() if close else len(html)
         elif tag not in VOID and not match[3].endswith("/"):
-            at = element
+            if at.depth < MAX_DEPTH or element.dropped > at.dropped:
+                at = element
+            else:
+                deeper += 1
     return root
 
 
@@ -151,14 +166,16 @@ def score(root: Element) -> list[Element]:
     for element in reversed(elements):
         own = [c for c in element.content if isinstance(c, str)]
         inline = [c for c in element.content if isinstance(c, Element) and c.tag in INLINE]
+        own_commas = sum(c.count(",") for c in own)
         element.length += sum(len(c.strip()) for c in own)
+        element.commas += own_commas
         if element.tag == "a":
             element.link_length = element.length
         if element.tag in PARAGRAPHS:
             prose = sum(len(c.strip()) for c in own) + sum(c.length for c in inline)
             if prose:
                 links = sum(c.link_length for c in inline) / prose
-                commas = sum(c.count(",") for c in own) + sum(text.count(",") for c in inline for text in _texts(c))
+                commas = own_commas + sum(c.commas for c in inline)
                 points = (1 + commas + min(prose / 100, 3)) * (1 - min(links, 1))
                 share = 1.0
                 above = element.parent if element.tag not in CONTAINERS else element
@@ -169,6 +186,7 @@ def score(root: Element) -> list[Element]:
         if element.parent:
             element.parent.length += element.length
             element.parent.link_length += element.link_length
+            element.parent.commas += element.commas
     return elements
 
 
