@@ -25,6 +25,8 @@ from cleanframe.llm.rows import keep_rows
 FILTER_BITS = 22
 # Characters of a document that are searched at once, besides an overlap.
 BLOCK_CHARS = 1 << 18
+# Shared q-grams that are counted at once; repetitive texts share each of theirs with many places of an item.
+GRAMS_AT_ONCE = 1 << 20
 MAX_BENCHMARK_CHARS = 1 << 27
 # A cell's number holds its item above these bits and its diagonals, counted in steps, below.
 CELL_BITS = 32
@@ -124,24 +126,37 @@ class Benchmark:
         budgets = np.minimum((sizes * max_edits).astype(np.int64), (sizes - q) // q)
         return cls(ids, items, q, budgets, sizes - q + 1 - q * budgets, hashes[order], owners[order], offsets[order], present)
 
-    def _shared_grams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items and diagonals of the q-grams that a text shares with the benchmark."""
+    def _shared_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and diagonals of the q-grams that a text shares with the benchmark, in parts of bounded size."""
         grams = gram_hashes(codes, self.q)
         places = np.flatnonzero(self.present[grams >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(self.hashes, grams[places], side="left")
         counts = np.searchsorted(self.hashes, grams[places], side="right") - first
         places, first, counts = places[counts > 0], first[counts > 0], counts[counts > 0]
-        entry = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
-        return self.owners[entry], np.repeat(places, counts) - self.offsets[entry]
+        total = np.cumsum(counts)
+        part = total // GRAMS_AT_ONCE
+        for chosen in np.split(np.arange(len(places)), np.flatnonzero(part[1:] != part[:-1]) + 1):
+            repeats = counts[chosen]
+            entry = np.arange(repeats.sum()) + np.repeat(first[chosen] - np.cumsum(repeats) + repeats, repeats)
+            yield self.owners[entry], np.repeat(places[chosen], repeats) - self.offsets[entry]
+
+    def _cells(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of an item and ``budget + 1`` diagonals that hold shared q-grams, in order, and how many."""
+        steps = self.budgets + 1
+        found = [np.unique((owners << CELL_BITS) + diagonals // steps[owners] + (1 << CELL_BITS - 1), return_counts=True)
+                 for owners, diagonals in self._shared_grams(codes)]
+        if len(found) == 1:
+            return found[0]
+        cells, place = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+        counts = np.zeros(len(cells), np.int64)
+        np.add.at(counts, place, np.concatenate([n for _, n in found]))
+        return cells, counts
 
     def search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The regions of a normalised text that hold an item: item, start, end and edits."""
-        owners, diagonals = self._shared_grams(codes)
         # Bands are 2 * (budget + 1) diagonals wide and start every budget + 1 diagonals, so that the diagonals
         # of any alignment within the budget lie together in one of them.
-        steps = self.budgets + 1
-        cells, counts = np.unique((owners << CELL_BITS) + diagonals // steps[owners] + (1 << CELL_BITS - 1),
-                                  return_counts=True)
+        cells, counts = self._cells(codes)
         in_band = counts.copy()
         in_band[:-1] += np.where(cells[1:] == cells[:-1] + 1, counts[1:], 0)
         items = cells >> CELL_BITS
