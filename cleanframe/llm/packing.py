@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -13,6 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern fails on white space of about a million characters, so it is cut after so many.
+LONG_SPACE = re.compile(r"\s{100000}")
 # Tokens that a task collects before it packs them.
 POOL_TOKENS = 1 << 21
 
@@ -41,7 +44,13 @@ class Tokenizer:
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode_ordinary(text), self.dtype)
+        cuts = [0, *(space.end() for space in LONG_SPACE.finditer(text)), len(text)]
+        parts = [self._encoding.encode_ordinary(text[start:end]) for start, end in zip(cuts, cuts[1:])]
+        return np.concatenate([np.array(ids, self.dtype) for ids in parts])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids that ``encode`` returned."""
+        return self._encoding.decode(ids.tolist())
 
 
 class OpenRows:
@@ -126,7 +135,8 @@ def pack_tokens(documents: DataFrame, vocabulary: Vocabulary, row_tokens: int =
         row_tokens: ids per row.
 
     Every document ends with the vocabulary's end id. A document longer than a
-    row is cut into pieces, and nothing of it is lost. A null or empty text has
+    row is cut into pieces, and nothing of it is lost. White space is encoded
+    100,000 characters at a time. A null or empty text has
     no ids and does not appear. Each task packs about two million ids at a time.
 
     Returns one row per packed row:

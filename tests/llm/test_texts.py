@@ -67,6 +67,13 @@ def test_chain_marginals_match_enumeration():
         at += size
 
 
+def test_long_and_deeply_nested_pages():
+    for start, end in (("<span>", "</span>"), ("<div>", "</div>"), ("<font><center>", ""), ("<span><div>", "")):
+        html = f"<article>{(start + 'a, b ') * 20000}{end * 20000}<p>last, words</article><footer>Mine</footer>"
+        assert pages.main_text(html) == "a, b " * 20000 + "last, words"
+    assert pages.main_text(f"<div {'a' * 300000}>x, y</div>") == "x, y"
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""), ("", ""), ("plain, text only", "plain, text only"),
     ("<nav><a href=x>Home, sweet, home</a></nav><article><h1>A &amp; B</h1><p><b>One, two<br>three<p>four&#33;</article>"
@@ -102,6 +109,14 @@ def test_benchmark_items_are_found_with_edits(spark, documents):
     assert kept.columns == table.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_shared_grams_count_alike_in_parts(monkeypatch):
+    benchmark = decontamination.Benchmark.build([(1, "0 " * 50), (2, "to be or not to be " * 3)], 8, 0.1)
+    text = "0 " * 300 + "to be or not to be " * 20
+    whole = list(decontamination._search_text(benchmark, text))
+    monkeypatch.setattr(decontamination, "GRAMS_AT_ONCE", 50)
+    assert whole and list(decontamination._search_text(benchmark, text)) == whole
+
+
 def test_mix_reaches_its_targets(documents):
     rows = [("w " * n, None, source) for source, sizes in {"a": [5] * 4, "b": [30] * 9, "c": [9] * 40, None: [7, 0]}.items()
             for n in sizes] + [(None, None, "a")]
@@ -140,6 +155,13 @@ def test_packed_rows_give_the_texts_back(spark, documents):
         assert joined == ([*tokenizer.encode(text).tolist(), tokenizer.end] if text else [])
 
 
+def test_long_white_space_is_encoded(spark):
+    vocabulary = packing.Vocabulary.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokenizer = packing.Tokenizer(vocabulary)
+    text = "a" + " " * 1_200_000 + "b" + "\n" * 1_000_000
+    assert tokenizer.decode(tokenizer.encode(text)) == text
+
+
 def test_best_fit_decreasing():
     rng = random.Random(2)
     lengths = [rng.randint(1, 50) for _ in range(500)]
