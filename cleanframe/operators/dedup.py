@@ -12,8 +12,8 @@ repeated by a feed), so no operator here sends one group to one task:
   collapses a hot group on the map side before the shuffle;
 * numbering first counts byte-identical rows with a hash aggregate, numbers
   the distinct spellings of a group (few, even when the group is large) and
-  then regenerates the rows, splitting a spelling with very many copies into
-  chunks that are spread over tasks before they are expanded.
+  then regenerates the rows in chunks of bounded size that are spread over
+  tasks before they are expanded.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cleanframe.functions.text import CI_AI, ci
 
-# Copies of one spelling beyond this many are generated by several tasks.
+# Copies of one spelling that are generated together.
 COPIES_PER_TASK = 1 << 20
 
 
@@ -61,22 +61,12 @@ def number_duplicates(df: DataFrame, keys: Sequence[str] | None = None, collatio
     spellings = spellings.withColumn("_first", F.greatest(F.col("_offset") + 1, F.lit(min_number)))
     spellings = spellings.withColumn("_last", F.col("_offset") + F.col("_copies"))
     spellings = spellings.filter(F.col("_first") <= F.col("_last"))
-
-    def expand(part: DataFrame) -> DataFrame:
-        numbers = F.sequence(F.col("_first").cast("int"), F.col("_last").cast("int"))
-        return part.withColumn(counter, F.explode(numbers))
-
-    small = spellings.filter(F.col("_last") - F.col("_first") < copies_per_task)
-    large = spellings.filter(F.col("_last") - F.col("_first") >= copies_per_task)
-    # Split a heavily copied row into chunks and spread the chunks over tasks.
-    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_last") - F.col("_first")) / copies_per_task)))
-    large = (large.withColumn("_chunk", chunk)
-             .repartition(F.col("_chunk"), *[F.col(k) for k in keys])
-             .withColumn("_start", F.col("_first") + F.col("_chunk") * copies_per_task)
-             .withColumn("_first", F.col("_start"))
-             .withColumn("_last", F.least(F.col("_last"), F.col("_start") + copies_per_task - 1)))
-    columns = [*keys, counter]
-    return expand(small).select(columns).unionByName(expand(large).select(columns))
+    # Each chunk starts at one of these numbers.
+    starts = F.sequence("_first", "_last", F.lit(copies_per_task).cast("bigint"))
+    chunks = spellings.withColumn("_start", F.explode(starts)).repartition("_start", *keys)
+    end = F.least(F.col("_last"), F.col("_start") + copies_per_task - 1)
+    numbers = F.sequence(F.col("_start").cast("int"), end.cast("int"))
+    return chunks.select(*keys, F.explode(numbers).alias(counter))
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None, collation: str = CI_AI,
