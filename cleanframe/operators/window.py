@@ -48,18 +48,22 @@ def dense_rank_within(df: DataFrame, partition: Sequence[str], measure: str, ali
     """Dense rank of ``measure`` descending within ``partition`` (with ``max_rank``).
 
     Equal values share a rank and ranks have no gaps; NULL ranks after every
-    known value. ``df`` is meant to hold aggregated rows (one per group and
-    partition), so a window partition holds groups, not events. The rank is
-    taken over ``df`` itself rather than joined back from its distinct values,
-    so the plan that produces ``df`` runs once. With ``max_rank``, rows ranked
-    beyond it are dropped, so ties can yield more rows than ``max_rank``; Spark
-    then also keeps only the top ranks of each partition before the shuffle.
+    known value. ``df`` is meant to hold aggregated rows, one per group and
+    partition. The distinct values are ranked and joined back, so a window
+    partition holds values, not groups. With ``max_rank``, rows ranked beyond
+    it are dropped, so ties can yield more rows than ``max_rank``; Spark then
+    keeps only the top ranks of each partition before the shuffle, and ``df``
+    itself is ranked.
     """
     order = Window.partitionBy(*partition).orderBy(F.col(measure).desc_nulls_last())
-    ranked = df.withColumn(alias, F.dense_rank().over(order).cast("int"))
+    rank = F.dense_rank().over(order).cast("int")
     if max_rank is not None:
-        ranked = ranked.filter(F.col(alias) <= max_rank)
-    return ranked
+        return df.withColumn(alias, rank).filter(F.col(alias) <= max_rank)
+    keys = [*partition, measure]
+    ranks = (df.select(*keys).distinct().withColumn(alias, rank)
+             .withColumnsRenamed({k: f"_ranked_{k}" for k in keys}))
+    same = [F.col(k).eqNullSafe(F.col(f"_ranked_{k}")) for k in keys]
+    return df.join(ranks, same).select(*df.columns, alias)
 
 
 def top_ranks_per_group(df: DataFrame, partition: Sequence[str], measure: str, alias: str,
