@@ -438,7 +438,5 @@ def stream_reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_companies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five companies per year of raw plus uploaded rows, kept current as lines arrive."""
     folder = _stream_folder(spark, data_dir, "top_companies")
-    raw = read_raw(spark, data_dir)
-    streams.top_companies_stream(spark, table_path(data_dir, UPLOADS), raw, folder,
-                                 f"{folder}/_checkpoint")
-    return streams.read_top_companies(spark, folder, raw)
+    streams.top_companies_stream(spark, table_path(data_dir, UPLOADS), folder, f"{folder}/_checkpoint")
+    return streams.read_top_companies(spark, folder, read_raw(spark, data_dir))

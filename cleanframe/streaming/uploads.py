@@ -16,9 +16,11 @@ result does not depend on how lines were split into batches.
 * :func:`reconcile_stream` keeps per-line counts and arrival times in state
   and writes the lines a batch changed; reading takes each line's latest
   state and aggregates per file.
-* :func:`top_companies_stream` appends each batch's imported rows and then
-  recomputes the top companies per year from the raw table plus all
-  imported rows, so a late line re-ranks its year.
+* :func:`top_companies_stream` appends each batch's imported rows. Reading
+  the result ranks the companies of the raw table plus all imported rows, so
+  a late line re-ranks its year.
+
+State lives in RocksDB on the executors' disks, so it may outgrow their memory.
 
 Text keys kept in state are exact strings; case- and accent-insensitive
 merging happens when results are read, because state keys must compare
@@ -39,9 +41,15 @@ from cleanframe.plans.analyses import top_companies_per_year
 from cleanframe.plans.cleaning import clean_layoffs
 from cleanframe.plans.uploads import file_status, imported_rows, quarantined_rows
 from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA, UPLOAD_SCHEMA
-from cleanframe.sources.tables import path_exists, table_exists, write_table
+from cleanframe.sources.tables import path_exists, write_table
 from cleanframe.sources.uploads import LINE_KEY, parse_upload_lines
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def upload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Uploaded lines as a stream from a landing folder, a pattern of folders or a single Parquet file.
@@ -59,6 +67,8 @@ def upload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          output_mode: str = "append", available_now: bool = True):
+    for key, value in STATE_STORE.items():
+        stream.sparkSession.conf.set(key, value)
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -235,32 +245,25 @@ def read_reconciled(spark: SparkSession, out_dir: str, manifest: DataFrame) -> D
 
 # ---------------------------------------------------------------- top companies per year
 
-def top_companies_stream(spark: SparkSession, source: str, raw: DataFrame, out_dir: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
-    """Keep the top five companies per year of raw plus uploaded rows current.
-
-    Each batch appends its imported rows, then the ranking is recomputed
-    over the cleaned union and the result table replaced. Cleaning is global
-    (copies across raw and uploaded rows, industry donors), so the whole
-    ranking is rebuilt rather than patched; the trigger interval sets how
-    often that cost is paid.
-    """
+def top_companies_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep the imported rows behind :func:`read_top_companies` current."""
     lines = distinct_upload_lines(upload_stream(spark, source, max_files_per_trigger))
     rows = imported_rows(parse_upload_lines(lines.drop("received_at")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, _batch_path(f"{out_dir}/imported", batch_id))
-        imported = _read_batches(spark, f"{out_dir}/imported", IMPORTED_SCHEMA)
-        combined = raw.select(EVENT_COLUMNS).unionByName(imported.select(EVENT_COLUMNS))
-        write_table(top_companies_per_year(clean_layoffs(combined)), f"{out_dir}/top_companies")
 
     return _run(rows, write, checkpoint, available_now=available_now)
 
 
 def read_top_companies(spark: SparkSession, out_dir: str, raw: DataFrame) -> DataFrame:
-    """The latest ranking; before any batch, the ranking of the raw table alone."""
-    if table_exists(spark, f"{out_dir}/top_companies"):
-        return spark.read.parquet(f"{out_dir}/top_companies")
-    return top_companies_per_year(clean_layoffs(raw))
+    """The top five companies per year of the raw rows and all rows imported so far.
+
+    Cleaning is global (copies across raw and uploaded rows, industry donors),
+    so it runs once for each reading instead of once for each batch.
+    """
+    imported = _read_batches(spark, f"{out_dir}/imported", IMPORTED_SCHEMA)
+    combined = raw.select(EVENT_COLUMNS).unionByName(imported.select(EVENT_COLUMNS))
+    return top_companies_per_year(clean_layoffs(combined))
 
