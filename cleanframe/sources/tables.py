@@ -105,16 +105,24 @@ def import_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SC
     Only the literal ``NULL`` reads as NULL, so a quoted empty field stays ''
     and the two kinds of missing value remain distinguishable. A field that
     does not fit its declared type fails the load instead of becoming NULL.
+    Quoted text may hold line breaks, so one task reads a whole file: a large
+    export should come in many files.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("nullValue", "NULL")
             .option("emptyValue", "")
             .option("escape", '"')
+            .option("multiLine", True)
             .option("mode", "FAILFAST")
             .csv(path))
 
 
+def load_raw_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Import the CSV files at ``source`` and store them as the raw table at ``target``."""
+    return replace_and_read(import_raw_csv(spark, source), target, RAW_SCHEMA)
+
+
 def create_typed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Create an empty table with the declared columns (``CREATE TABLE``)."""
     empty = spark.createDataFrame([], schema)
