@@ -28,6 +28,7 @@ BLOCK_CHARS = 1 << 18
 # Shared q-grams that are counted at once; repetitive texts share each of theirs with many places of an item.
 GRAMS_AT_ONCE = 1 << 20
 MAX_BENCHMARK_CHARS = 1 << 27
+NO_CHARACTER = 0xFFFFFFFF
 # A cell's number holds its item above these bits and its diagonals, counted in steps, below.
 CELL_BITS = 32
 FOUND = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int"
@@ -74,9 +75,6 @@ def edits_in_band(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[in
     its diagonals are filled; None if more than ``budget`` edits are needed.
     """
     width = len(region) - len(item) + 1
-    if width < 1:
-        region = np.concatenate((region, np.full(1 - width, 0xFFFFFFFF, np.uint32)))
-        width = 1
     steps = np.arange(width)
     row = np.zeros(width, np.int32)
     for i, code in enumerate(item):
@@ -89,6 +87,14 @@ def edits_in_band(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[in
     return int(row[best]), len(item) + best
 
 
+def padded(codes: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The code points from ``start`` to ``stop``, with one that no text holds for places outside the text."""
+    region = np.full(stop - start, NO_CHARACTER, np.uint32)
+    inside = codes[max(0, start):max(0, stop)]
+    region[max(0, -start):max(0, -start) + len(inside)] = inside
+    return region
+
+
 @dataclass(frozen=True)
 class Benchmark:
     """The items' normalised characters, their edit budgets, and their q-grams in the order of their hashes.
@@ -153,7 +159,10 @@ class Benchmark:
         return cells, counts
 
     def search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The regions of a normalised text that hold an item: item, start, end and edits."""
+        """The regions of a normalised text that hold an item: item, start, end and edits.
+
+        A region whose first letters are missing can start before the text.
+        """
         # Bands are 2 * (budget + 1) diagonals wide and start every budget + 1 diagonals, so that the diagonals
         # of any alignment within the budget lie together in one of them.
         cells, counts = self._cells(codes)
@@ -164,23 +173,28 @@ class Benchmark:
         for at in np.flatnonzero(in_band >= self.needed[items]):
             item, budget = int(items[at]), int(self.budgets[items[at]])
             first = (int(cells[at]) - (item << CELL_BITS) - (1 << CELL_BITS - 1)) * (budget + 1)
-            start = max(0, first - budget)
-            stop = min(len(codes), first + 3 * (budget + 1) + len(self.items[item]))
-            found = edits_in_band(self.items[item], codes[start:stop], budget)
-            if found and start + found[1] > reached.get(item, -1):
-                reached[item] = end = start + found[1]
-                yield item, max(0, end - len(self.items[item])), end, found[0]
+            # Missing letters move an alignment to diagonals that begin before the text or end after it.
+            start, stop = first - budget, first + 3 * (budget + 1) + len(self.items[item])
+            found = edits_in_band(self.items[item], padded(codes, start, stop), budget)
+            end = min(len(codes), start + found[1]) if found else -1
+            if end > reached.get(item, -1):
+                reached[item] = end
+                yield item, end - len(self.items[item]), end, found[0]
 
 
 def _search_text(benchmark: Benchmark, text: str) -> Iterator[tuple[int, int, int, int]]:
     """Every item found in a text, each place once, with places counted in the text's own characters."""
     codes, places = normalise(text)
     places = np.append(places, len(text))
-    overlap = 2 * max((len(item) for item in benchmark.items), default=0)
+    longest = max((len(item) for item in benchmark.items), default=0)
     seen = set()
-    for at in range(0, max(1, len(codes) - overlap), BLOCK_CHARS):
-        for item, start, end, edits in benchmark.search(codes[at:at + BLOCK_CHARS + overlap]):
-            found = benchmark.ids[item], int(places[at + start]), int(places[min(at + end, len(codes))])
+    for at in range(0, max(1, len(codes) - 2 * longest), BLOCK_CHARS):
+        last = at + BLOCK_CHARS + 2 * longest >= len(codes)
+        for item, start, end, edits in benchmark.search(codes[at:at + BLOCK_CHARS + 2 * longest]):
+            # What a block's edge may cut off lies whole in the block before or after it.
+            if at and start < longest or not last and start >= BLOCK_CHARS + longest:
+                continue
+            found = benchmark.ids[item], int(places[max(0, at + start)]), int(places[at + end])
             if found not in seen:
                 seen.add(found)
                 yield *found, edits

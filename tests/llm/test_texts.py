@@ -109,6 +109,28 @@ def test_benchmark_items_are_found_with_edits(spark, documents):
     assert kept.columns == table.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_benchmark_items_with_missing_letters_are_found_at_the_ends_of_a_text():
+    rng = random.Random(6)
+    item, other = ("".join(rng.choice("abcdefghijklmnop") for _ in range(100)) for _ in range(2))
+    benchmark = decontamination.Benchmark.build([(1, item)], 8, 0.1)
+    for missing in (slice(50, 51), slice(45, 54), slice(0, 9), slice(91, 100)):
+        edited = item[:missing.start] + item[missing.stop:]
+        size = missing.stop - missing.start
+        for before, after in (("", ""), ("", other), (other, ""), (other, other)):
+            (_, start, end, edits), = decontamination._search_text(benchmark, before + edited + after)
+            assert edits == size if before == after == "" else 0 < edits <= size
+            assert abs(start - len(before)) <= size and abs(end - len(before + edited)) <= size
+
+
+def test_benchmark_items_at_the_edges_of_blocks_are_found_once(monkeypatch):
+    rng = random.Random(8)
+    item, other = ("".join(rng.choice("abcdefghijklmnop") for _ in range(n)) for n in (100, 2000))
+    benchmark = decontamination.Benchmark.build([(1, item)], 8, 0.1)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    for at in range(300, 900, 3):
+        assert list(decontamination._search_text(benchmark, other[:at] + item + other[at:])) == [(1, at, at + 100, 0)]
+
+
 def test_shared_grams_count_alike_in_parts(monkeypatch):
     benchmark = decontamination.Benchmark.build([(1, "0 " * 50), (2, "to be or not to be " * 3)], 8, 0.1)
     text = "0 " * 300 + "to be or not to be " * 20
