@@ -4,6 +4,8 @@ Every paragraph earns points for its length and its commas, less for the share
 of it that is link text, and passes them to its ancestors: all to its parent,
 half to the next, less further up. The element with the most points is the
 article's container. Siblings that score well or read like prose belong to it.
+Classes and ids that name something beside the article drop an element, unless
+it turns out to be a wrapper of the article.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ CONTAINERS = {"div", "section", "article", "main", "body", ""}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "main", "body", "blockquote", "td", "th"}
-DROPPED = RAW_TEXT | {"head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "canvas",
+DROPPED = RAW_TEXT | {"head", "nav", "footer", "aside", "button", "select", "template", "svg", "canvas",
                       "object", "audio", "video", "dialog", "menu", "math", "datalist", "fieldset", "input"}
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu",
                  "menubar", "alertdialog"}
@@ -43,6 +45,10 @@ BESIDE = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pager|pagination|popup|promo\w*|"
     r"recommended|related|replies|respond|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|"
     r"subscription|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Readers' texts and forms for them, which may be longer than the article.
+READERS = re.compile(r"(?:comments?|disqus|replies|respond)$", re.IGNORECASE)
+# Classes that describe the layout around an element, not the element.
+LAYOUT = re.compile(r"(?:^|\s)(?:has|no|with|without)-[\w-]+", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""(?<![^\s=/"'>])([^\s=/"'>]++)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What is nested deeper belongs to the element at this depth, as in browsers.
@@ -52,18 +58,19 @@ MAX_DEPTH = 512
 class Element:
     """An element of a page: its tag, its parent, and its texts and elements in order."""
 
-    __slots__ = ("tag", "parent", "depth", "content", "dropped", "points", "length", "link_length", "commas")
+    __slots__ = ("tag", "parent", "depth", "content", "dropped", "marks", "points", "length", "link_length", "commas")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.depth = parent.depth + 1 if parent else 0
+        self.marks: set[str] = set()
         self.content: list[str | Element] = []
         self.points = 0.0
         self.length = self.link_length = self.commas = 0
 
 
 def _stands_beside(tag: str, attributes: str, parent: Element) -> bool:
-    """Whether an element is no part of an article by its tag, role, class, id or visibility."""
+    """Whether an element is no part of an article by its tag, role or visibility."""
     if tag in DROPPED:
         return True
     if tag == "header":
@@ -77,10 +84,56 @@ def _stands_beside(tag: str, attributes: str, parent: Element) -> bool:
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if found.get("role", "").lower() in DROPPED_ROLES or found.get("aria-hidden", "").lower() == "true":
         return True
-    if HIDDEN.search(found.get("style", "")) or re.search(r"(?:^|\s)hidden(?:$|[\s=/])", ATTRIBUTE.sub(" ", attributes)):
-        return True
-    return tag not in ("html", "body", "article", "main") and any(
-        BESIDE.search(found.get(name, "")) for name in ("class", "id"))
+    return bool(HIDDEN.search(found.get("style", ""))
+                or re.search(r"(?:^|\s)hidden(?:$|[\s=/])", ATTRIBUTE.sub(" ", attributes)))
+
+
+def _marks(tag: str, attributes: str) -> set[str]:
+    """What hints that an element stands beside the article: classes and ids, each up to the telling word."""
+    marks = {"form"} if tag == "form" else set()
+    if tag in ("html", "body", "article", "main") or not attributes.strip():
+        return marks
+    for match in ATTRIBUTE.finditer(attributes):
+        if match[1].lower() in ("class", "id"):
+            for name in LAYOUT.sub(" ", match[2] or match[3] or match[4] or "").split():
+                at = 0
+                while found := BESIDE.search(name, at):
+                    at = max(found.end() - 1, at + 1)
+                    marks.add(name[:found.end()].rstrip("-_").lower())
+    return marks
+
+
+def _drop_marked(root: Element, readers: bool) -> None:
+    """Drop the elements with a mark, except where those with the same mark hold most of the page's prose.
+
+    Such a mark belongs to a wrapper of the article. Only widgets and forms may
+    lack a heading, an article or a main element then.
+    """
+    elements = _depth_first(root)
+    marked = [e for e in elements if any(bool(READERS.search(m)) == readers for m in e.marks)]
+    if not marked:
+        return
+    prose: dict[Element, int] = {}
+    holders: set[Element] = set()
+    for element in reversed(elements):
+        own = 0 if element.tag == "a" else sum(len(c.strip()) for c in element.content if isinstance(c, str))
+        prose[element] = prose.get(element, 0) + own
+        if element.tag in ("h1", "main") or element.tag == "article" and not readers:
+            holders.add(element)
+        if element.parent:
+            if element.tag != "a":
+                prose[element.parent] = prose.get(element.parent, 0) + prose[element]
+            if element in holders:
+                holders.add(element.parent)
+    held: dict[str, int] = {}
+    for element in marked:
+        above = set().union(*(e.marks for e in _ancestors(element.parent) if e.marks))
+        for mark in element.marks - above:
+            if element in holders or mark == "form" or mark.endswith("widget"):
+                held[mark] = held.get(mark, 0) + prose[element]
+    for element in marked:
+        element.dropped = any(2 * held.get(m, 0) <= prose[root] for m in element.marks
+                              if bool(READERS.search(m)) == readers)
 
 
 def parse(html: str) -> Element:
@@ -118,6 +171,9 @@ def parse(html: str) -> Element:
         if holder is not at:
             at, deeper = holder, 0
         element = Element(tag, at, at.dropped or _stands_beside(tag, match[3], at))
+        if not element.dropped:
+            element.marks = _marks(tag, match[3])
+            element.dropped = bool(element.marks) and at.depth >= MAX_DEPTH
         at.content.append(element)
         if tag in RAW_TEXT:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(html, position)
@@ -210,7 +266,10 @@ def _value(element: Element) -> float:
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if the page has none."""
-    elements = score(parse(html or ""))
+    root = parse(html or "")
+    _drop_marked(root, readers=True)
+    _drop_marked(root, readers=False)
+    elements = score(root)
     best = max(elements, key=_value)
     if not _value(best):
         return ""

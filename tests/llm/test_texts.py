@@ -86,6 +86,27 @@ def test_main_text(html, text):
     assert pages.main_text(html) == text
 
 
+PROSE = "<p>Long, calm, plain words that tell, in order, what happened here.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='elementor-widget elementor-widget-text-editor'>{0}</div>"
+    "<div class='elementor-widget elementor-widget-share-buttons'>Send it, now</div>"
+    "<div class='elementor-widget elementor-widget-text-editor'>{0}</div>",
+    "<div class='widget Blog'>{0}{0}</div><div class='sidebar'>About, me</div>",
+    "<div class='site has-sidebar'>{0}{0}<div class='sidebar'>About, me</div></div>",
+    "<div class='no-sidebar'>{0}{0}</div>",
+    "<form id=aspnetForm><input name=q><select><option>One, two</select><div>{0}{0}</div><button>Go, now</button></form>",
+])
+def test_wrappers_of_the_article_stay(page):
+    text = PROSE[3:-4]
+    assert pages.main_text(f"<body>{page.format(PROSE)}</body>") == f"{text} {text}"
+
+
+def test_long_comments_do_not_replace_the_article():
+    assert pages.main_text(f"<div>{PROSE}</div><div id=comments><article>{PROSE * 9}</article></div>") == PROSE[3:-4]
+
+
 def test_pages_keep_their_keys(spark):
     table = spark.createDataFrame([(1, "u", "<p>a, b</p>"), (2, None, None)], "page_id bigint, url string, html string")
     found = [tuple(r) for r in pages.extract_pages(table).orderBy("page_id").collect()]
