@@ -3,7 +3,7 @@
 Every paragraph earns points for its length and its commas, less for the share
 of it that is link text, and passes them to its ancestors: all to its parent,
 half to the next, less further up. The element with the most points is the
-article's container. Siblings that score well or read like prose belong to it.
+article's container. Siblings that read like prose belong to it, however short.
 Classes and ids that name something beside the article drop an element, unless
 it turns out to be a wrapper of the article.
 """
@@ -29,6 +29,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "div", "section",
               "article", "main", "body", "figcaption", ""}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Their own text counts for themselves; "" is the page.
 CONTAINERS = {"div", "section", "article", "main", "body", ""}
 # A start tag of the first kind ends an open element of the second.
@@ -273,22 +274,21 @@ def main_text(html: str | None) -> str:
     best = max(elements, key=_value)
     if not _value(best):
         return ""
-    # An article element around the best container is the article, with its headings.
-    best = next((e for e in _ancestors(best) if e.tag == "article"), best)
+    # An article or main element around the best container is the article, with its headings.
+    best = next((e for tag in ("article", "main") for e in _ancestors(best) if e.tag == tag), best)
     chosen = [best]
     if best.parent and best.tag not in ("article", "main", "body"):
-        enough = max(10.0, _value(best) / 5)
         chosen = [e for e in best.parent.content if isinstance(e, Element) and not e.dropped
-                  and (e is best or _value(e) >= enough or _reads_like_prose(e))]
+                  and (e is best or _reads_like_prose(e))]
     return " ".join("".join(text for e in chosen for text in (" ", *_texts(e))).split())
 
 
 def _reads_like_prose(element: Element) -> bool:
-    """Whether a paragraph or heading beside the container belongs to it."""
-    if element.tag not in ("p", "blockquote", "pre", "h1", "h2", "h3") or not element.length:
+    """Whether an element beside the container belongs to it: it has text, and few links for its length."""
+    if not element.length:
         return False
     links = element.link_length / element.length
-    return links < 0.25 if element.length > 80 or element.tag[0] == "h" else not links
+    return links < 0.25 if element.length > 80 or element.tag in HEADINGS else not links
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

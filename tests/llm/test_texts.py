@@ -107,6 +107,15 @@ def test_long_comments_do_not_replace_the_article():
     assert pages.main_text(f"<div>{PROSE}</div><div id=comments><article>{PROSE * 9}</article></div>") == PROSE[3:-4]
 
 
+def test_short_parts_of_the_article_stay():
+    text, short = PROSE[3:-4], "<h4>More</h4><p>Short, end</p>"
+    assert pages.main_text(f"<main><section>{PROSE * 5}</section><section>{short}</section></main>") == (
+        " ".join([text] * 5) + " More Short, end")
+    assert pages.main_text(f"<body><div>{PROSE * 5}</div><div class=ad>Buy, now</div><div>{short}</div>"
+                           "<ul><li>One<li>Two</ul><table><tr><td>3</table><h5>End</h5><div><a href=x>Home</a></div>") == (
+        " ".join([text] * 5) + " More Short, end One Two 3 End")
+
+
 def test_pages_keep_their_keys(spark):
     table = spark.createDataFrame([(1, "u", "<p>a, b</p>"), (2, None, None)], "page_id bigint, url string, html string")
     found = [tuple(r) for r in pages.extract_pages(table).orderBy("page_id").collect()]
