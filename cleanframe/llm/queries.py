@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanframe.llm import decontamination, exact, language, lines, mixing, packing, pages, quality, simhash, substring
+from cleanframe.llm import (
+    decontamination, exact, language, lines, mixing, packing, pages, quality, search, simhash, substring,
+)
 from cleanframe.llm.shipping import ship_library
 
 
@@ -80,3 +82,8 @@ def packed_tokens(spark: SparkSession, data_dir: str, vocabulary_dir: str | None
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove lines that are at least 80 % similar to an earlier line."""
     return lines.remove_repeated_lines(_table(spark, data_dir, "documents"), similarity=0.8)
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item and return the 20 that fit it best."""
+    return search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=20)

@@ -29,18 +29,18 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class Words:
-    """The words of an array of texts: runs of bytes other than ASCII white space.
+    """The words of an array of texts: runs of bytes other than ``separators``, by default ASCII white space.
 
     ``starts`` and ``ends`` are byte positions in ``data``, and ``first`` holds the
     index of each text's first word, with the number of words at the end.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, separators: np.ndarray = SPACES):
         if texts.offset:
             texts = pa.concat_arrays([texts])
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1]
         self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
-        inside = ~SPACES[self.data]
+        inside = ~separators[self.data]
         if texts.null_count:
             for i in np.flatnonzero(texts.is_null().to_numpy(zero_copy_only=False)):
                 inside[offsets[i]:offsets[i + 1]] = False
@@ -60,6 +60,17 @@ class Words:
         begin, end = self.first[text:text + 2]
         return self.data[self.starts[begin]:self.ends[end - 1]].tobytes().split() if end > begin else []
 
+    def coded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words as an array of bytes, and each word's index in it."""
+        offsets = np.concatenate(([0], np.cumsum(self.ends - self.starts))).astype(np.int64)
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.starts] += 1
+        edges[self.ends] -= 1
+        letters = self.data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         result = np.empty(len(self.starts), np.uint64)
