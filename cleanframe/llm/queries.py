@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanframe.llm import (
-    decontamination, exact, language, lines, mixing, packing, pages, quality, search, simhash, substring,
+    decontamination, exact, language, lines, mixing, packing, pages, phrases, quality, search, simhash, substring,
 )
 from cleanframe.llm.shipping import ship_library
 
@@ -87,3 +87,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all documents for each benchmark item and return the 20 that fit it best."""
     return search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=20)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 2,000 most surprising phrases of each language among those that occur 100 times or more."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"), longest=5, least=100, top=2000)
