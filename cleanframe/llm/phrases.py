@@ -36,8 +36,8 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 # Bytes of text per shard, runs per range, and runs that the union of a range holds before it sums them.
 SHARD_BYTES = 8 << 20
-RUNS_PER_RANGE = 2_000_000
-RUNS_AT_ONCE = 3_000_000
+RUNS_PER_RANGE = 1_000_000
+RUNS_AT_ONCE = 2_500_000
 # Documents from which the borders of the ranges are chosen, or this share of them if that is more, and runs taken for
 # each border. They only affect how even the ranges are.
 SAMPLED_DOCUMENTS, SAMPLED_SHARE = 2000, 1e-4
@@ -47,8 +47,8 @@ RUNS_PER_BORDER = 10
 class CountTransducer:
     """Distinct runs of words in order, with a weight each.
 
-    ``words`` holds the distinct words in byte order. Row ``i`` of ``runs`` is a run
-    of word numbers, counted from 1 and filled up with 0.
+    ``words`` holds the distinct words in byte order. ``runs[i]`` has the number of
+    every run's word at place ``i``, counted from 1, or 0 behind its end.
     """
 
     def __init__(self, words: pa.Array, runs: np.ndarray, weights: np.ndarray):
@@ -58,39 +58,47 @@ class CountTransducer:
     def build(cls, words: pa.Array, runs: np.ndarray, weights: np.ndarray) -> CountTransducer:
         """Sort the runs and sum the weights of equal ones; ``words`` may come in any order, even repeated."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        order = pc.sort_indices(distinct).to_numpy()
-        rank = np.empty(len(order) + 1, np.int32)
-        rank[0], rank[order + 1] = 0, np.arange(1, len(order) + 1)
-        numbers = np.concatenate(([0], rank[coded.indices.to_numpy() + 1])).astype(np.int32)
-        runs = numbers[runs]
-        # As many words as fit go into one key to sort by.
-        bits = max(1, int(len(order)).bit_length())
-        keys, per_key = [], 63 // bits
-        for at in range(0, runs.shape[1], per_key):
-            key = np.zeros(len(runs), np.int64)
-            for column in runs.T[at:at + per_key]:
-                key = key << bits | column
-            keys.append(key)
-        sequence = np.lexsort(keys[::-1])
-        runs, weights = runs[sequence], weights[sequence]
-        fresh = np.ones(len(runs), bool)
-        fresh[1:] = np.any([key[sequence][1:] != key[sequence][:-1] for key in keys], axis=0)
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(1, len(order) + 1)
+        numbers = np.zeros(len(words) + 1, np.int32)
+        numbers[1:] = rank[coded.indices.to_numpy()]
+        # Sort by as many places as fit into one integer, then go on with the rank reached so far in their stead.
+        bits = max(1, len(order).bit_length())
+        sequence, done, reached = np.arange(runs.shape[1]), 0, np.zeros(runs.shape[1], np.int64)
+        fresh = np.zeros(runs.shape[1], bool)
+        fresh[:1] = True
+        while done < len(runs):
+            key, free = reached, 63 - int(reached[-1] if len(reached) else 0).bit_length()
+            for place in range(done, min(len(runs), done + max(1, free // bits))):
+                key = key << bits | numbers[runs[place][sequence]]
+                done += 1
+            order_now = np.argsort(key)
+            sequence, key = sequence[order_now], key[order_now]
+            fresh[1:] = key[1:] != key[:-1]
+            reached = np.cumsum(fresh)
         starts = np.flatnonzero(fresh)
-        return cls(distinct.take(pa.array(order)), runs[starts], np.add.reduceat(weights, starts) if len(starts) else weights)
+        total = np.zeros(len(weights) + 1, np.int64)
+        np.cumsum(weights[sequence], out=total[1:])
+        kept = sequence[starts]
+        return cls(coded.dictionary.take(pa.array(order)), np.array([numbers[column[kept]] for column in runs]),
+                   np.diff(total[np.append(starts, len(weights))]))
 
     @classmethod
     def union(cls, parts: list[CountTransducer]) -> CountTransducer:
         """The runs of all ``parts``, with their weights summed."""
-        shifts = np.cumsum([0, *(len(p.words) for p in parts)])
-        runs = [np.where(p.runs > 0, p.runs + np.int32(shift), 0) for p, shift in zip(parts, shifts)]
-        return cls.build(pa.concat_arrays([p.words for p in parts]), np.concatenate(runs), np.concatenate([p.weights for p in parts]))
+        shifts = np.cumsum([0, *(len(p.words) for p in parts)]).astype(np.int32)
+        runs = [np.where(p.runs > 0, p.runs + shift, 0) for p, shift in zip(parts, shifts)]
+        return cls.build(pa.concat_arrays([p.words for p in parts]), np.concatenate(runs, axis=1), np.concatenate([p.weights for p in parts]))
+
+    def __len__(self) -> int:
+        return len(self.weights)
 
     def position(self, run: tuple[bytes, ...]) -> int:
         """How many runs come before ``run``."""
-        low, high = 0, len(self.runs)
+        low, high = 0, len(self)
         for depth, word in enumerate(run):
-            column = self.runs[low:high, depth]
+            column = self.runs[depth, low:high]
             number = bisect_left(range(len(self.words)), word, key=lambda i: self.words[i].as_py())
             known = number < len(self.words) and self.words[number].as_py() == word
             low, high = low + np.searchsorted(column, number + 1), low + np.searchsorted(column, number + 1 + known)
@@ -98,30 +106,29 @@ class CountTransducer:
 
     def between(self, begin: int, end: int) -> CountTransducer:
         """The runs from ``begin`` to ``end``, with only the words that they need."""
-        runs = self.runs[begin:end]
-        used, numbers = np.unique(runs, return_inverse=True)
-        zero = int(len(used) > 0 and used[0] == 0)
-        return CountTransducer(self.words.take(pa.array(used[zero:] - 1)), (numbers.reshape(runs.shape) + 1 - zero).astype(np.int32),
-                               self.weights[begin:end])
+        runs = self.runs[:, begin:end]
+        used = np.zeros(len(self.words) + 1, bool)
+        used[runs] = True
+        used[0] = False
+        numbers = np.cumsum(used, dtype=np.int32) * used
+        return CountTransducer(self.words.take(pa.array(np.flatnonzero(used) - 1)), numbers[runs], self.weights[begin:end])
 
     def shared(self) -> np.ndarray:
         """With how many words each run starts like the one before."""
-        equal = np.zeros((len(self.runs), self.runs.shape[1]), bool)
-        equal[1:] = (self.runs[1:] == self.runs[:-1]) & (self.runs[1:] > 0)
-        return np.logical_and.accumulate(equal, axis=1).sum(axis=1)
+        equal, shared = np.ones(max(0, len(self) - 1), bool), np.zeros(len(self), np.uint8)
+        for column in self.runs:
+            equal &= (column[1:] == column[:-1]) & (column[1:] > 0)
+            shared[1:] += equal
+        return shared
 
     def to_bytes(self) -> bytes:
         """The transitions behind those that a run shares with the one before, compressed."""
-        shared = self.shared()
-        sizes = (self.runs > 0).sum(axis=1)
-        places = np.arange(self.runs.shape[1])
-        new = self.runs[(places >= shared[:, None]) & (places < sizes[:, None])]
-        table = pa.record_batch([pa.array([x]) for x in (
-            shared.astype(np.uint8).tobytes(), sizes.astype(np.uint8).tobytes(), new.astype(np.int32).tobytes(),
-            self.weights.astype(np.int64).tobytes())], names=["shared", "sizes", "words", "weights"])
-        words = pa.record_batch([self.words], names=["words"])
+        shared, sizes = self.shared(), (self.runs > 0).sum(axis=0, dtype=np.uint8)
+        new = [column[(shared <= place) & (place < sizes)] for place, column in enumerate(self.runs)]
+        arrays = [self.words, *map(pa.array, (shared, sizes, np.concatenate(new), self.weights))]
         sink = pa.BufferOutputStream()
-        for batch in (table, words):
+        for array in arrays:
+            batch = pa.record_batch([array], names=["values"])
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(batch)
         return sink.getvalue().to_pybytes()
@@ -129,18 +136,17 @@ class CountTransducer:
     @classmethod
     def from_bytes(cls, data: bytes, longest: int) -> CountTransducer:
         source = pa.BufferReader(data)
-        table, words = (pa.ipc.open_stream(source).read_all() for _ in range(2))
-        shared, sizes, new, weights = (np.frombuffer(table.column(i)[0].as_py(), kind)
-                                       for i, kind in enumerate((np.uint8, np.uint8, np.int32, np.int64)))
-        places = np.arange(longest)
-        fresh = (places >= shared[:, None]) & (places < sizes[:, None])
-        runs = np.zeros((len(sizes), longest), np.int32)
-        runs[fresh] = new
-        # A shared word stands in the last row that brought a new one at this place.
-        for depth in range(longest):
-            source_row = np.maximum.accumulate(np.where(places[depth] >= shared, np.arange(len(sizes)), 0))
-            runs[:, depth] = np.where(depth < sizes, runs[source_row, depth], 0)
-        return cls(words.column(0).combine_chunks() if words.num_rows else pa.array([], pa.large_binary()), runs, weights)
+        words, *rest = (pa.ipc.open_stream(source).read_all().column(0).combine_chunks() for _ in range(5))
+        shared, sizes, new, weights = (array.to_numpy() for array in rest)
+        runs, at = np.zeros((longest, len(sizes)), np.int32), 0
+        for place in range(longest):
+            fresh = np.cumsum((shared <= place) & (place < sizes))
+            count = int(fresh[-1]) if len(fresh) else 0
+            if count:
+                # A shared word is the last new one at its place.
+                runs[place] = np.where(place < sizes, new[at + fresh - 1], 0)
+            at += count
+        return cls(words, runs, weights)
 
     def counts(self, least: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
         """Number of words, texts and counts of phrases that occur ``least`` times.
@@ -148,16 +154,16 @@ class CountTransducer:
         Phrases that the first or last run starts with come with any count, as neighbouring ranges may hold more
         of them. That includes the phrase without words, whose count is the number of runs.
         """
-        if not len(self.runs):
+        if not len(self):
             return
         shared, total = self.shared(), np.concatenate(([0], np.cumsum(self.weights)))
         yield 0, pa.array([b""], pa.large_binary()), total[-1:]
-        for size in range(1, self.runs.shape[1] + 1):
+        for size in range(1, len(self.runs) + 1):
             starts = np.flatnonzero(shared < size)
-            ends = np.append(starts[1:], len(self.runs))
+            ends = np.append(starts[1:], len(self))
             count = total[ends] - total[starts]
-            wanted = ((count >= least) | (starts == 0) | (ends == len(self.runs))) & (self.runs[starts, size - 1] > 0)
-            words = [self.words.take(pa.array(self.runs[starts[wanted], i] - 1)) for i in range(size)]
+            wanted = ((count >= least) | (starts == 0) | (ends == len(self))) & (self.runs[size - 1][starts] > 0)
+            words = [self.words.take(pa.array(column[starts[wanted]] - 1)) for column in self.runs[:size]]
             yield size, pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())), count[wanted]
 
 
@@ -171,13 +177,12 @@ def read_runs(texts: pa.Array, longest: int) -> CountTransducer:
     new_piece = np.ones(count + 1, bool)
     new_piece[1:count] = ends[words.starts[1:]] != ends[words.starts[:-1]]
     new_piece[words.first] = True
-    runs = np.zeros((count, longest), np.int32)
-    open_run = np.ones(count, bool)
-    for i in range(longest):
+    runs = np.zeros((longest, count), np.int32)
+    inside = np.ones(count, bool)
+    for i in range(min(longest, count)):
         if i:
-            open_run = open_run[:count - i] & ~new_piece[i:count] if i < count else open_run[:0]
-        at = np.flatnonzero(open_run)
-        runs[at, i] = codes[at + i] + 1
+            inside = inside[:-1] & ~new_piece[i:count]
+        runs[i, :count - i] = np.where(inside, codes[i:] + 1, 0)
     return CountTransducer.build(distinct, runs, np.ones(count, np.int64))
 
 
@@ -206,7 +211,7 @@ def _cut_into_ranges(borders: dict[str, list[tuple[bytes, ...]]], longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches):
             shard = read_runs(texts, longest)
-            cuts = [0, *(shard.position(border) for border in borders.get(lang, ())), len(shard.runs)]
+            cuts = [0, *(shard.position(border) for border in borders.get(lang, ())), len(shard)]
             for number, (begin, end) in enumerate(zip(cuts, cuts[1:])):
                 if end > begin:
                     yield pa.RecordBatch.from_arrays(
@@ -234,10 +239,10 @@ def _count_ranges(longest: int, least: int):
                     held, size = [], 0
                 current = lang, number
                 held.append(CountTransducer.from_bytes(data, longest))
-                size += len(held[-1].runs)
+                size += len(held[-1])
                 if size > RUNS_AT_ONCE:
                     held = [CountTransducer.union(held)]
-                    size = len(held[0].runs) // 2
+                    size = len(held[0]) // 2
         if held:
             yield from counted(current[0], held)
 
@@ -254,10 +259,10 @@ def _range_borders(texts: DataFrame, longest: int) -> dict[str, list[tuple[bytes
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, part in _shards(batches):
             found = read_runs(part, longest)
-            chosen = np.arange(np.random.default_rng(len(found.runs)).integers(step), len(found.runs), step)
+            chosen = np.arange(np.random.default_rng(len(found)).integers(step), len(found), step)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(chosen), pa.string()),
-                 pa.array([[found.words[int(i) - 1].as_py() for i in found.runs[c] if i] for c in chosen], pa.list_(pa.binary()))],
+                 pa.array([[found.words[int(i) - 1].as_py() for i in found.runs[:, c] if i] for c in chosen], pa.list_(pa.binary()))],
                 names=["lang", "run"])
 
     runs: dict[str, list] = {}

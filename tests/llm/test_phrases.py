@@ -68,7 +68,7 @@ def test_transducers_keep_their_runs_when_cut_united_and_stored():
     for at in range(0, len(texts), 7):
         part = phrases.read_runs(pa.array(texts[at:at + 7]), 5)
         cut = part.position((b"new", b"york"))
-        parts += [part.between(0, cut), part.between(cut, len(part.runs))]
+        parts += [part.between(0, cut), part.between(cut, len(part))]
     united = phrases.CountTransducer.union([phrases.CountTransducer.from_bytes(p.to_bytes(), 5) for p in parts])
     assert united.words.equals(whole.words)
     assert np.array_equal(united.runs, whole.runs) and np.array_equal(united.weights, whole.weights)
