@@ -35,9 +35,9 @@ from cleanframe.llm.words import Words
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 # Bytes of text per shard, runs per range, and runs that the union of a range holds before it sums them.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 RUNS_PER_RANGE = 1_000_000
-RUNS_AT_ONCE = 2_500_000
+RUNS_AT_ONCE = 1_500_000
 # Documents from which the borders of the ranges are chosen, or this share of them if that is more, and runs taken for
 # each border. They only affect how even the ranges are.
 SAMPLED_DOCUMENTS, SAMPLED_SHARE = 2000, 1e-4
@@ -64,25 +64,30 @@ class CountTransducer:
         numbers = np.zeros(len(words) + 1, np.int32)
         numbers[1:] = rank[coded.indices.to_numpy()]
         # Sort by as many places as fit into one integer, then go on with the rank reached so far in their stead.
-        bits = max(1, len(order).bit_length())
-        sequence, done, reached = np.arange(runs.shape[1]), 0, np.zeros(runs.shape[1], np.int64)
-        fresh = np.zeros(runs.shape[1], bool)
+        bits, count = max(1, len(order).bit_length()), runs.shape[1]
+        sequence, reached, done = None, None, 0
+        fresh = np.zeros(count, bool)
         fresh[:1] = True
         while done < len(runs):
-            key, free = reached, 63 - int(reached[-1] if len(reached) else 0).bit_length()
-            for place in range(done, min(len(runs), done + max(1, free // bits))):
-                key = key << bits | numbers[runs[place][sequence]]
-                done += 1
+            free = 63 - (0 if reached is None else count.bit_length())
+            places = range(done, min(len(runs), done + max(1, free // bits)))
+            done = places.stop
+            key = np.zeros(count, np.int64) if reached is None else reached
+            for place in places:
+                key <<= bits
+                key |= numbers[runs[place] if sequence is None else runs[place][sequence]]
             order_now = np.argsort(key)
-            sequence, key = sequence[order_now], key[order_now]
-            fresh[1:] = key[1:] != key[:-1]
-            reached = np.cumsum(fresh)
+            sequence = order_now if sequence is None else sequence[order_now]
+            key = key[order_now]
+            np.not_equal(key[1:], key[:-1], out=fresh[1:])
+            reached = np.cumsum(fresh, out=key)
         starts = np.flatnonzero(fresh)
-        total = np.zeros(len(weights) + 1, np.int64)
-        np.cumsum(weights[sequence], out=total[1:])
+        total = np.append(np.cumsum(weights[sequence]) - weights[sequence], weights.sum())
         kept = sequence[starts]
-        return cls(coded.dictionary.take(pa.array(order)), np.array([numbers[column[kept]] for column in runs]),
-                   np.diff(total[np.append(starts, len(weights))]))
+        sorted_runs = np.empty((len(runs), len(kept)), np.int32)
+        for column, result in zip(runs, sorted_runs):
+            np.take(numbers, column[kept], out=result)
+        return cls(coded.dictionary.take(pa.array(order)), sorted_runs, np.diff(total[np.append(starts, count)]))
 
     @classmethod
     def union(cls, parts: list[CountTransducer]) -> CountTransducer:
