@@ -312,7 +312,7 @@ def validate_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean once, write every analysis as a table and report each one's row count."""
-    return suites.clean_and_analyse(spark, read_raw(spark, data_dir),
+    return suites.clean_and_analyse(spark, spread(read_raw(spark, data_dir)),
                                     job_folder(spark, data_dir, "analysis_suite"))
 
 

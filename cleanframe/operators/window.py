@@ -28,15 +28,16 @@ def running_total(df: DataFrame, order: str, measure: str, alias: str,
     return df.withColumn(alias, F.sum(measure).over(window))
 
 
-def running_values_within(df: DataFrame, partition: str, order: str, alias: str) -> DataFrame:
+def running_values_within(df: DataFrame, partition: str, order: str, alias: str, amount: str | None = None) -> DataFrame:
     """Distinct values reached by a cumulative sum of ``order`` within ``partition``.
 
     Equal values of ``order`` share one running value, so the sum of each
     distinct value is taken first; the window then runs over distinct values
-    only, however many events a partition holds.
+    only, however many events a partition holds. Where rows already stand for
+    several events with one value, ``amount`` names their sum.
     """
     steps = df.filter(F.col(order).isNotNull()).groupBy(partition, order).agg(
-        F.sum(order).alias("_step"))
+        F.sum(amount or order).alias("_step"))
     window = (Window.partitionBy(partition).orderBy(F.col(order).asc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (steps.withColumn(alias, F.sum("_step").over(window))

@@ -127,13 +127,14 @@ def monthly_running_total_known(clean: DataFrame) -> DataFrame:
     return sort_by(running_total(months, "months", "monthly_layoffs", "rolling_layoffs"), "months")
 
 
-def within_month_running_totals(clean: DataFrame) -> DataFrame:
+def within_month_running_totals(clean: DataFrame, amount: str | None = None) -> DataFrame:
     """Distinct partial sums within each month when its counts are added smallest first.
 
-    Equal counts share a running value: counts 5, 7, 10, 10 give 5, 12, 32.
+    Equal counts share a running value: counts 5, 7, 10, 10 give 5, 12, 32. In a
+    summary, ``amount`` names the column with the sum of a month's equal counts.
     """
     rows = _by_month(clean.filter(F.col(MEASURE).isNotNull()), "months")
-    return running_values_within(rows, "months", MEASURE, "total_layoffs")
+    return running_values_within(rows, "months", MEASURE, "total_layoffs", amount)
 
 
 def year_totals(clean: DataFrame) -> DataFrame:

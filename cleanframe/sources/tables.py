@@ -7,6 +7,8 @@ deletes the previous one first: after a job that stops half way, run it again.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,14 +41,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``path`` with ``df``, in one folder for each value of ``partition_by``."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df``'s rows to the table at ``path``; earlier rows stay as they are."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the folders of the values that ``df`` holds; the table's other folders stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,24 +64,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def table_version(spark: SparkSession, path: str) -> str:
-    """A tag that changes whenever a file of the table at ``path`` is added, removed or rewritten."""
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of every file below ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files, found = fs.listFiles(hadoop_path, True), []
     while files.hasNext():
         status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def _digest(files: list[tuple[str, int, int]]) -> str:
+    return hashlib.sha1("\n".join(f"{name} {size} {time}" for name, size, time in files).encode("utf-8")).hexdigest()[:12]
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """A tag that changes whenever a file of the table at ``path`` is added, removed or rewritten."""
+    return _digest(_files(spark, path))
+
+
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files of the table at ``path``."""
+    return sum(size for _, size, _ in _files(spark, path))
+
+
+def partition_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each folder ``column=value`` of the table at ``path``, its value and the version of its files."""
+    found = defaultdict(list)
+    for file in _files(spark, path):
+        folder, _, name = file[0].rpartition("/")
+        column, equals, value = folder.rpartition("/")[2].partition("=")
+        if equals and not name.startswith(("_", ".")) and "/_temporary/" not in file[0] and "/.spark-staging" not in file[0]:
+            found[value].append(file)
+    return {value: _digest(files) for value, files in found.items()}
 
 
 def holds_rows(spark: SparkSession, path: str) -> bool:
     """True when a committed data file is at ``path``, whatever markers the committer leaves."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/part-*")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.globStatus(hadoop_path))
+    return path_exists(spark, path) and any(
+        name.rpartition("/")[2].startswith("part-") and "/_temporary/" not in name for name, _, _ in _files(spark, path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
