@@ -26,6 +26,7 @@ from cleanframe.operators.audit import (
 from cleanframe.operators.aggregate import distinct_mapping, distinct_values
 from cleanframe.operators.window import sort_by
 from cleanframe.plans import analyses, cleaning, history, profiling, suites, uploads
+from cleanframe.plans.incremental import parts_for, refresh_clean_table, rules_version
 from cleanframe.sources.schemas import (
     CLEAN_SCHEMA,
     EVENT_COLUMNS,
@@ -65,12 +66,15 @@ def job_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return workspace(spark, input_tag(data_dir), *parts)
 
 
+def _clean_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the clean table of the present raw table and cleaning rules is kept."""
+    return job_folder(spark, data_dir, "clean", rules_version(), table_version(spark, raw_path(data_dir)))
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, written once for each version of the raw table and then read by every job."""
-    target = job_folder(spark, data_dir, "clean", table_version(spark, raw_path(data_dir)))
-    if not table_exists(spark, target):
-        write_table(cleaning.clean_layoffs(spread(read_raw(spark, data_dir))), target)
-    return read_table(spark, target, CLEAN_SCHEMA)
+    """The clean table, written once for each version of the raw table and of the rules, then read by every job."""
+    target = _clean_path(spark, data_dir)
+    return read_table(spark, target, CLEAN_SCHEMA) if table_exists(spark, target) else clean_layoffs(spark, data_dir)
 
 
 # ---------------------------------------------------------------- cleaning steps
@@ -141,9 +145,8 @@ def drop_rows_without_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw table and write the clean table, replacing an earlier one."""
-    target = job_folder(spark, data_dir, "layoffs_clean")
-    return replace_and_read(clean(spark, data_dir), target, CLEAN_SCHEMA)
+    """Clean the raw table and write the clean table, which every later job reads."""
+    return replace_and_read(cleaning.clean_layoffs(spread(read_raw(spark, data_dir))), _clean_path(spark, data_dir), CLEAN_SCHEMA)
 
 
 def layoffs_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,25 +359,29 @@ def upload_quality_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
                                             read_uploads(spark, data_dir))
 
 
+def _uploads_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the raw table with uploads and what follows from it are kept, for each version of the raw table."""
+    return job_folder(spark, data_dir, "uploads", table_version(spark, raw_path(data_dir)))
+
+
 def append_uploads_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every valid upload line once to a working copy of the raw table, and return that table."""
-    folder = job_folder(spark, data_dir, "uploads", table_version(spark, raw_path(data_dir)))
-    table = uploads.append_uploads(spark, read_raw(spark, data_dir), read_uploads(spark, data_dir),
-                                   f"{folder}/layoffs_raw")
+    """Append every valid upload line once to a working copy of the raw table, quarantine the others, and return that table."""
+    table = uploads.append_uploads(spark, spread(read_raw(spark, data_dir)), read_uploads(spark, data_dir),
+                                   f"{_uploads_folder(spark, data_dir)}/layoffs_raw", parts_for(spark, raw_path(data_dir)))
     return table.select(EVENT_COLUMNS)
 
 
 def clean_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the clean table from raw rows plus every valid upload line."""
-    combined = append_uploads_to_raw(spark, data_dir)
-    target = job_folder(spark, data_dir, "layoffs_clean_with_uploads")
-    return replace_and_read(cleaning.clean_layoffs(combined), target, CLEAN_SCHEMA)
+    """Bring the clean table of raw rows and valid upload lines up to date, cleaning only companies with new lines."""
+    append_uploads_to_raw(spark, data_dir)
+    folder = _uploads_folder(spark, data_dir)
+    return refresh_clean_table(spark, f"{folder}/layoffs_raw", f"{folder}/{rules_version()}/layoffs_clean",
+                               parts_for(spark, raw_path(data_dir)))
 
 
 def refresh_analyses_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply uploads, rebuild the clean table and rewrite every analysis."""
-    return suites.clean_and_analyse(spark, append_uploads_to_raw(spark, data_dir),
-                                    job_folder(spark, data_dir, "refresh_with_uploads"))
+    """Apply uploads, bring the clean table up to date and rewrite every analysis."""
+    return suites.write_analyses(spark, clean_with_uploads(spark, data_dir), job_folder(spark, data_dir, "refresh_with_uploads"))
 
 
 def yearly_changes_after_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cleanframe.plans.incremental import PART, with_part
 from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA
-from cleanframe.sources.tables import append_table, holds_rows, read_table, write_table
+from cleanframe.sources.tables import append_table, holds_rows, read_table, replace_and_read, write_table
 from cleanframe.sources.uploads import LINE_KEY, distinct_lines, parse_upload_lines
 
 
@@ -102,7 +104,7 @@ def upload_quality_by_sender(manifest: DataFrame, uploads: DataFrame) -> DataFra
         F.coalesce(F.sum("invalid_lines"), F.lit(0)).cast("bigint").alias("invalid_lines"))
 
 
-def append_uploads(spark: SparkSession, raw: DataFrame, uploads: DataFrame, path: str) -> DataFrame:
+def append_uploads(spark: SparkSession, raw: DataFrame, uploads: DataFrame, path: str, parts: int = 1) -> DataFrame:
     """Append every valid upload line that is not yet there to the raw table at ``path``; return the table.
 
     The first call copies ``raw`` there, which itself stays untouched. Appended
@@ -110,13 +112,20 @@ def append_uploads(spark: SparkSession, raw: DataFrame, uploads: DataFrame, path
     one append both adds a line and records it. Spark commits an append as a
     whole: a job that stops before the commit adds nothing, and a rerun after
     it finds the lines there. Any split of the lines into batches therefore
-    adds each valid line exactly once.
+    adds each valid line exactly once, and lines of earlier batches stay.
+
+    The table is stored in ``parts`` by company. All lines are parsed once, into
+    the table beside it that ends in ``_lines``; those that no field rules out
+    are appended, and the others listed in the table that ends in ``_quarantine``.
     """
     if not holds_rows(spark, path):
-        write_table(raw.select(*EVENT_COLUMNS, *[F.lit(None).cast(IMPORTED_SCHEMA[c].dataType).alias(c)
-                                                 for c in LINE_KEY]), path)
-    schema = read_table(spark, path, IMPORTED_SCHEMA).select(*EVENT_COLUMNS, *LINE_KEY).schema
+        write_table(with_part(raw.select(*EVENT_COLUMNS, *[F.lit(None).cast(IMPORTED_SCHEMA[c].dataType).alias(c)
+                                                           for c in LINE_KEY]), parts), path, [PART])
+    schema = T.StructType([IMPORTED_SCHEMA[c] for c in (*EVENT_COLUMNS, *LINE_KEY)])
+    parsed = parsed_lines(uploads)
+    parsed = replace_and_read(parsed, f"{path}_lines", parsed.schema)
+    write_table(quarantined_rows(parsed), f"{path}_quarantine")
     recorded = read_table(spark, path, schema).filter("upload_id is not null").select(*LINE_KEY)
-    new = imported_rows(parsed_lines(uploads)).join(recorded, LINE_KEY, "left_anti")
-    append_table(new.select(*EVENT_COLUMNS, *LINE_KEY), path)
-    return read_table(spark, path, schema)
+    new = imported_rows(parsed).join(recorded, LINE_KEY, "left_anti").select(*EVENT_COLUMNS, *LINE_KEY)
+    append_table(with_part(new, parts), path, [PART])
+    return read_table(spark, path, schema).drop(PART)
