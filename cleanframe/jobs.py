@@ -146,7 +146,9 @@ def drop_rows_without_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw table and write the clean table, which every later job reads."""
-    return replace_and_read(cleaning.clean_layoffs(spread(read_raw(spark, data_dir))), _clean_path(spark, data_dir), CLEAN_SCHEMA)
+    target = _clean_path(spark, data_dir)
+    with cleaning.cleaned(spread(read_raw(spark, data_dir)), target) as rows:
+        return replace_and_read(rows, target, CLEAN_SCHEMA)
 
 
 def layoffs_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,6 +386,17 @@ def refresh_analyses_with_uploads(spark: SparkSession, data_dir: str) -> DataFra
     return suites.write_analyses(spark, clean_with_uploads(spark, data_dir), job_folder(spark, data_dir, "refresh_with_uploads"))
 
 
+def clean_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that enter and leave the clean table when uploads are applied, written as a table."""
+    changes = history.row_changes(clean(spark, data_dir), clean_with_uploads(spark, data_dir))
+    return replace_and_read(changes, f"{_uploads_folder(spark, data_dir)}/clean_table_changes", changes.schema)
+
+
+def upload_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each uploaded line: invalid, known, repeated, no_measures or used."""
+    return uploads.line_outcomes(read_raw(spark, data_dir), read_uploads(spark, data_dir))
+
+
 def yearly_changes_after_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly company totals that the uploads changed, with old and new ranks."""
     return history.yearly_changes(clean(spark, data_dir), clean_with_uploads(spark, data_dir))

@@ -21,6 +21,10 @@ only by dirt can become copies afterwards; :func:`surplus_copies` lists them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from cleanframe.functions.text import CI_AI
@@ -36,6 +40,7 @@ from cleanframe.operators.cleaning import (
 )
 from cleanframe.operators.dedup import find_duplicates, number_duplicates, remove_duplicates
 from cleanframe.sources.schemas import EVENT_COLUMNS
+from cleanframe.sources.tables import delete_table, read_table, write_table
 
 # Fixed values of the workflow: the industry label family to unify, the
 # country whose spellings carry stray periods, and the company whose
@@ -103,15 +108,37 @@ def drop_rows_without_measures(df: DataFrame) -> DataFrame:
     return drop_all_null_rows(df, MEASURES)
 
 
-def clean_layoffs(raw: DataFrame, collation: str = CI_AI) -> DataFrame:
-    """The whole workflow as one lazy plan; see the module docstring."""
+def repair_rows(raw: DataFrame, collation: str = CI_AI) -> DataFrame:
+    """Steps 1 to 7: one row per group of copies, with every column repaired."""
     return (deduplicate(raw, collation)
             .transform(trim_company)
             .transform(lambda d: unify_crypto(d, collation))
             .transform(lambda d: repair_united_states(d, collation))
             .transform(parse_event_dates)
             .transform(lambda d: override_airbnb(d, collation))
-            .transform(blank_industry_to_null)
-            .transform(lambda d: backfill_industry(d, collation))
-            .transform(drop_rows_without_measures)
-            .select(EVENT_COLUMNS))
+            .transform(blank_industry_to_null))
+
+
+def complete_rows(repaired: DataFrame, collation: str = CI_AI) -> DataFrame:
+    """Steps 8 and 9."""
+    return drop_rows_without_measures(backfill_industry(repaired, collation)).select(EVENT_COLUMNS)
+
+
+def clean_layoffs(raw: DataFrame, collation: str = CI_AI) -> DataFrame:
+    """The whole workflow as one lazy plan; see the module docstring."""
+    return complete_rows(repair_rows(raw, collation), collation)
+
+
+@contextmanager
+def cleaned(raw: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The clean rows, to be written to ``path`` inside the ``with`` block.
+
+    Filling in industries reads the repaired rows three times. They are stored
+    beside ``path`` until the block ends, so that copies are removed only once.
+    """
+    repaired = f"{path}_repaired_{uuid4().hex}"
+    rows = repair_rows(raw)
+    write_table(rows, repaired)
+    yield complete_rows(read_table(raw.sparkSession, repaired, rows.schema))
+    delete_table(raw.sparkSession, repaired)
+

@@ -71,10 +71,10 @@ def refresh_clean_table(spark: SparkSession, raw_path: str, clean_path: str, par
     changed = [int(part) for part, version in current.items() if cleaned.get(part) != version]
     if changed or not cleaned:
         rows = read_table(spark, raw_path, T.StructType([*RAW_SCHEMA.fields, T.StructField(PART, T.IntegerType())]))
-        clean = cleaning.clean_layoffs(rows.where(F.col(PART).isin(changed)).drop(PART))
-        if cleaned:
-            replace_partitions(with_part(clean, parts), clean_path, [PART])
-        else:
-            write_table(with_part(clean, parts), clean_path, [PART])
+        with cleaning.cleaned(rows.where(F.col(PART).isin(changed)).drop(PART), clean_path) as clean:
+            if cleaned:
+                replace_partitions(with_part(clean, parts), clean_path, [PART])
+            else:
+                write_table(with_part(clean, parts), clean_path, [PART])
         write_table(spark.createDataFrame(list(current.items()), VERSIONS).coalesce(1), record)
     return read_table(spark, clean_path, T.StructType([*CLEAN_SCHEMA.fields, T.StructField(PART, T.IntegerType())])).drop(PART)

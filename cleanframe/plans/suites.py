@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cleanframe.plans.cleaning import clean_layoffs
+from cleanframe.plans.cleaning import cleaned
 from cleanframe.plans.summaries import analyse
 from cleanframe.sources.schemas import CLEAN_SCHEMA
 from cleanframe.sources.tables import replace_and_read, write_table
@@ -52,5 +52,7 @@ def write_analyses(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataF
 
 def clean_and_analyse(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean ``raw`` once into ``out_dir/layoffs_clean``, then write every analysis of it."""
-    clean = replace_and_read(clean_layoffs(raw), f"{out_dir.rstrip('/')}/layoffs_clean", CLEAN_SCHEMA)
+    path = f"{out_dir.rstrip('/')}/layoffs_clean"
+    with cleaned(raw, path) as rows:
+        clean = replace_and_read(rows, path, CLEAN_SCHEMA)
     return write_analyses(spark, clean, out_dir)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cleanframe.functions.text import ci
 from cleanframe.plans.incremental import PART, with_part
-from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA
+from cleanframe.sources.schemas import EVENT_COLUMNS, IMPORTED_SCHEMA, RAW_SCHEMA
 from cleanframe.sources.tables import append_table, holds_rows, read_table, replace_and_read, write_table
 from cleanframe.sources.uploads import LINE_KEY, distinct_lines, parse_upload_lines
 
@@ -104,6 +105,30 @@ def upload_quality_by_sender(manifest: DataFrame, uploads: DataFrame) -> DataFra
         F.coalesce(F.sum("invalid_lines"), F.lit(0)).cast("bigint").alias("invalid_lines"))
 
 
+def line_outcomes(raw: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One row per distinct upload line with the first ``outcome`` that applies.
+
+    ``invalid``: a field is wrong. ``known``: the raw table has an equal row.
+    ``repeated``: an earlier valid line, by file and line number, is equal.
+    ``no_measures``: neither a count nor a fraction. ``used``: it adds a clean row.
+    Text is equal when it is so without case and accents, and NULL equals NULL.
+    """
+    texts = {f.name for f in RAW_SCHEMA.fields if f.dataType.typeName() == "string"}
+    event = F.struct(*[(ci(c) if c in texts else F.col(c)).alias(c) for c in EVENT_COLUMNS])
+    parsed = parsed_lines(uploads)
+    place = F.struct(*LINE_KEY)
+    lines = imported_rows(parsed).select(event.alias("event"), place.alias("place"),
+                                         (F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull()).alias("empty"))
+    # A raw row has no place, so it counts for no line as the first.
+    known = raw.select(event.alias("event"), F.lit(True).alias("known"), F.lit(None).cast(lines.schema["place"].dataType).alias("place"))
+    firsts = (known.unionByName(lines.select("event", F.lit(False).alias("known"), "place"))
+              .groupBy("event").agg(F.bool_or("known").alias("known"), F.min("place").alias("first")))
+    outcome = (F.when(F.col("known"), "known").when(F.col("place") != F.col("first"), "repeated")
+               .when(F.col("empty"), "no_measures").otherwise("used"))
+    return (lines.join(firsts, "event").select("place.*", outcome.alias("outcome"))
+            .unionByName(quarantined_rows(parsed).select(*LINE_KEY, F.lit("invalid").alias("outcome"))))
+
+
 def append_uploads(spark: SparkSession, raw: DataFrame, uploads: DataFrame, path: str, parts: int = 1) -> DataFrame:
     """Append every valid upload line that is not yet there to the raw table at ``path``; return the table.
 

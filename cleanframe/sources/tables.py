@@ -64,6 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller itself wrote in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, size and time of every file below ``path``."""
     jvm = spark.sparkContext._jvm

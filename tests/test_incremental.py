@@ -65,3 +65,22 @@ def test_changed_rules_clean_again(spark, sample_dir, monkeypatch):
     assert before == jobs._clean_path(spark, sample_dir)
     monkeypatch.setattr(jobs, "rules_version", lambda: "other")
     assert before != jobs._clean_path(spark, sample_dir)
+
+
+def test_changes_turn_the_clean_table_into_the_one_with_uploads(spark, odd_dir, sample_dir):
+    for folder in (odd_dir, sample_dir):
+        before, after, changes = jobs.clean(spark, folder), jobs.clean_with_uploads(spark, folder), jobs.clean_table_changes(spark, folder)
+        copies = F.explode(F.sequence(F.lit(1), F.abs("change").cast("int")))
+        gone, new = (changes.where(F.col("change") * sign > 0).select(*before.columns, copies).drop("col") for sign in (-1, 1))
+        assert same_rows(before.exceptAll(gone).unionByName(new), after)
+        assert gone.count() == before.count() + new.count() - after.count()
+
+
+def test_line_outcomes_by_hand_and_by_count(spark, odd_dir, sample_dir):
+    for folder in (odd_dir, sample_dir):
+        found = jobs.upload_line_outcomes(spark, folder)
+        lines = jobs.read_uploads(spark, folder).select("upload_id", "line_no").distinct()
+        assert same_rows(found.select("upload_id", "line_no"), lines)
+        outcomes = {r["outcome"]: r["count"] for r in found.groupBy("outcome").count().collect()}
+        assert outcomes.get("used", 0) == jobs.clean_with_uploads(spark, folder).count() - jobs.clean(spark, folder).count()
+        assert outcomes.get("invalid", 0) == jobs.quarantine_uploads(spark, folder).count()
