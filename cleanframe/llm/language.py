@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,6 @@ from cleanframe.llm.characters import code_points, letters
 from cleanframe.llm.rows import keep_rows
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BUCKET_BITS = 16
 LONGEST_GRAM = 3
 # Texts are processed in blocks of about this many characters. A longer text
@@ -137,7 +135,7 @@ def score_texts(texts: list[str | None], model: LanguageModel) -> np.ndarray:
 def _best_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest language of each text and its probability."""
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
-    rows = np.flatnonzero([bool(t and LETTER.search(t)) for t in texts])
+    rows = np.flatnonzero([bool(t and any(map(str.isalpha, t))) for t in texts])
     if len(rows) and model.languages:
         chances = score_texts([texts[i] for i in rows], model)
         best[rows], score[rows] = chances.argmax(axis=1), chances.max(axis=1)

@@ -236,3 +236,10 @@ def test_empty_tables(documents, spark):
     assert quality.score_quality(empty, quality.fit_quality_model(empty, labels)).count() == 0
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert decontamination.find_benchmark_items(documents("some text"), items).count() == 0
+
+
+def test_texts_without_letters_have_no_language(documents):
+    table = documents(("the cat and the dog", "en", None), ("le chat et le chien", "fr", None), "²", "½ 12 ①", "the ²")
+    model = language.fit_language_model(table)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict_languages(table, model).collect()}
+    assert found == {0: "en", 1: "fr", 2: "und", 3: "und", 4: "en"}
