@@ -36,8 +36,8 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 # Bytes of text per shard, runs per range, and runs that the union of a range holds before it sums them.
 SHARD_BYTES = 4 << 20
-RUNS_PER_RANGE = 1_000_000
-RUNS_AT_ONCE = 1_500_000
+RUNS_PER_RANGE = 600_000
+RUNS_AT_ONCE = 1_000_000
 # Documents from which the borders of the ranges are chosen, or this share of them if that is more, and runs taken for
 # each border. They only affect how even the ranges are.
 SAMPLED_DOCUMENTS, SAMPLED_SHARE = 2000, 1e-4
@@ -238,7 +238,8 @@ def _count_ranges(longest: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, size = None, [], 0
         for batch in batches:
-            for lang, number, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(batch.num_rows):
+                lang, number, data = (column[row].as_py() for column in batch.columns)
                 if held and (lang, number) != current:
                     yield from counted(current[0], held)
                     held, size = [], 0
