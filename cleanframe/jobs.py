@@ -300,6 +300,11 @@ def company_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.company_spelling_variants(read_raw(spark, data_dir))
 
 
+def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of raw company names one typing error apart."""
+    return profiling.similar_company_names(read_raw(spark, data_dir))
+
+
 def industry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose raw rows disagree on industry."""
     return profiling.industry_conflicts(read_raw(spark, data_dir))

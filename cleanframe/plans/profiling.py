@@ -6,10 +6,10 @@ promises. Each is one or two aggregations; none gathers a group in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanframe.functions.text import CI_AI, ci, ci_startswith, has_outer_space, trim_spaces
+from cleanframe.functions.text import CI_AI, ci, ci_startswith, fold, has_outer_space, trim_spaces
 from cleanframe.plans import cleaning
 from cleanframe.plans.cleaning import CRYPTO_LABEL, CRYPTO_PREFIX, MEASURES, US_PREFIX
 from cleanframe.sources.schemas import EVENT_COLUMNS, INT_COLUMNS
@@ -157,3 +157,32 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.struct(F.lit(i).alias("step"), F.lit(action).alias("action"), rows_in.alias("rows_in"),
                  rows_out.alias("rows_out"), changed.alias("changed_rows"))
         for i, (action, rows_in, rows_out, changed) in enumerate(steps, 1)])))
+
+
+def _typing_error_apart(a: Column, b: Column) -> Column:
+    """Whether one change turns one text into the other: a character inserted, deleted or replaced, or two neighbours swapped."""
+    swapped = F.exists(F.sequence(F.lit(1), F.length(a)), lambda i: F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)),
+        F.substring(a, i + 2, F.length(a))) == b)
+    return (F.levenshtein(a, b, 1) == 1) | ((F.length(a) == F.length(b)) & (F.levenshtein(a, b, 2) == 2) & swapped)
+
+
+def similar_company_names(raw: DataFrame) -> DataFrame:
+    """Pairs of company names one typing error apart, each with its number of rows.
+
+    Names that differ only by case, accents or outer spaces are one name, shown
+    by its smallest spelling. Two names one error apart give the same text once
+    each loses at most one character, so only names that share such a text are
+    compared. Missing and blank names are left out.
+    """
+    names = (raw.select(trim_spaces("company").alias("company")).where(F.length("company") > 0)
+             .groupBy("company").count()
+             .groupBy(fold("company").alias("name")).agg(F.min("company").alias("company"), F.sum("count").alias("rows")))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.xxhash64(F.concat(
+        F.substring(F.col("name"), F.lit(1), i - 1), F.substring(F.col("name"), i + 1, F.length("name")))))
+    keyed = names.select("*", F.explode(F.array_distinct(F.array_append(shorter, F.xxhash64("name")))).alias("key"))
+    one, other = keyed.alias("one"), keyed.alias("other")
+    pairs = (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.company") < F.col("other.company")))
+             .where(_typing_error_apart(F.col("one.name"), F.col("other.name"))))
+    return pairs.select("one.company", F.col("other.company").alias("similar_company"), F.col("one.rows").alias("company_rows"),
+                        F.col("other.rows").alias("similar_rows")).distinct()
