@@ -10,8 +10,10 @@ Two lines are compared if a block agrees (pigeonhole principle). Blocks are
   bits with the closest votes first, so each half also counts with any of its
   closest votes turned.
 
-Of the lines that share a block, each is compared with the nearest by edit
-distance, and of each connected group the first occurrence stays.
+Lines that share a block and have close fingerprints are compared by edit
+distance. In a large block each is first compared with the nearest only, and then
+with all those that this left in another group. Of each connected group the first
+occurrence stays.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ HALF = 32
 TURNED = 3
 # With a neighbour this near, a line needs no others: they are the neighbour's, too.
 NEAR_BITS = 3
+# Members of a block in which all pairs are compared at once.
+ALL_PAIRS = 16
 # Neighbours on each side that the lines of a block are compared with at first.
 WINDOW = 64
 # Documents whose lines a task holds at once.
@@ -50,6 +54,7 @@ CHARACTERS_AT_ONCE = 1 << 16
 # Votes that fit into one byte, and the lowest bit of every byte of a long.
 VOTES = 255
 LOWEST_BITS = np.uint64(0x0101010101010101)
+PLACE = "struct<doc_id:bigint,line_no:int>"
 LINES = "doc_id bigint, line_no int, line binary, size int, fingerprint bigint, closest int, pieces array<bigint>"
 
 
@@ -212,6 +217,27 @@ def differing_bits(size: np.ndarray) -> np.ndarray:
     return 10 + 640 // size
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether fingerprints and numbers of characters allow two lines to be similar."""
+    longer = np.maximum(size_a, size_b)
+    return (np.bitwise_count(a ^ b) <= differing_bits(longer)) & (np.abs(size_a - size_b) <= longer * (1 - similarity) + 1e-9)
+
+
+def all_links(block: np.ndarray, fingerprint: np.ndarray, size: np.ndarray, group: np.ndarray,
+              similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Link all fingerprints of a block that may belong to similar lines and are not in one group yet, in parts."""
+    order = np.argsort(block, kind="stable")
+    block, fingerprint, size, group = block[order], fingerprint[order], size[order], group[order]
+    at, distance = np.arange(len(block)), 0
+    while len(at):
+        distance += 1
+        at = at[at >= distance]
+        at = at[block[at] == block[at - distance]]
+        other = at - distance
+        linked = (group[at] != group[other]) & may_be_similar(fingerprint[at], fingerprint[other], size[at], size[other], similarity)
+        yield fingerprint[at[linked]], fingerprint[other[linked]]
+
+
 def nearest_links(block: np.ndarray, fingerprint: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Link each fingerprint with the nearest smaller one of its block that may belong to a similar line.
 
@@ -249,13 +275,42 @@ def nearest_links(block: np.ndarray, fingerprint: np.ndarray, size: np.ndarray,
         window *= 2
 
 
+def _columns(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    parts = [[np.asarray(c) for c in b.columns] for b in batches if b.num_rows]
+    return [np.concatenate(x) for x in zip(*parts)]
+
+
 def _links_in_blocks(similarity: float):
+    """All links of small blocks, and the nearest ones of large blocks together with their members, which have no ``b``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.asarray(c) for c in b.columns] for b in batches if b.num_rows]
-        if parts:
-            block, fingerprint, size = (np.concatenate(x) for x in zip(*parts))
-            links = nearest_links(block, fingerprint.view(np.uint64), size, similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], names=["a", "b"])
+        columns = _columns(batches)
+        if not columns:
+            return
+        block, fingerprint, size = columns
+        fingerprint = fingerprint.view(np.uint64)
+        _, number, members = np.unique(block, return_inverse=True, return_counts=True)
+        small = members[number] <= ALL_PAIRS
+        links = list(all_links(block[small], fingerprint[small], size[small], np.arange(small.sum()), similarity))
+        block, fingerprint, size = block[~small], fingerprint[~small], size[~small]
+        if len(block):
+            links.append(nearest_links(block, fingerprint, size, similarity))
+        for a, b in links:
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.nulls(len(a), pa.int64()),
+                                              pa.nulls(len(a), pa.int32())], names=["a", "b", "block", "size"])
+        yield pa.RecordBatch.from_arrays([pa.array(fingerprint.view(np.int64)), pa.nulls(len(block), pa.int64()), pa.array(block),
+                                          pa.array(size)], names=["a", "b", "block", "size"])
+
+    return run
+
+
+def _links_between_groups(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = _columns(batches)
+        if columns:
+            block, fingerprint, size, doc_id, line_no = columns
+            _, group = np.unique(np.stack((doc_id, line_no.astype(np.int64)), axis=1), axis=0, return_inverse=True)
+            for links in all_links(block, fingerprint.view(np.uint64), size, group, similarity):
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], names=["a", "b"])
 
     return run
 
@@ -279,6 +334,22 @@ def _similar_pairs(similarity: float):
     return run
 
 
+def _similar_links(pairs: DataFrame, texts: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The pairs of places (``a``, ``b``) whose lines are similar."""
+    # Written first, so that Spark knows their size and moves the texts only if these are too large to broadcast.
+    numbers = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("place")).select("place.*")
+                           .groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "numbers")
+    wanted = scratch.save(texts.join(numbers, "doc_id").select("doc_id", "text", "numbers")
+                          .mapInArrow(_wanted_lines, "doc_id bigint, line_no int, text string")
+                          .select(F.struct("doc_id", "line_no").alias("place"), "text"), "wanted")
+    compared = (pairs.join(wanted.select(F.col("place").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(wanted.select(F.col("place").alias("b"), F.col("text").alias("text_b")), "b"))
+    links = scratch.save(compared.mapInArrow(_similar_pairs(similarity), f"a {PLACE}, b {PLACE}"), "links")
+    scratch.discard(numbers)
+    scratch.discard(wanted)
+    return links
+
+
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove every line that is similar to a line further up or in a document with a smaller id.
 
@@ -303,34 +374,45 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
                             .select("line", "first.*"), "distinct")
 
     # Lines with equal fingerprints are compared with the first of them, which stands for all in the search.
-    first = scratch.save(distinct.groupBy("fingerprint").agg(F.min(F.struct("place", "size", "closest", "pieces")).alias("first"))
-                         .select("fingerprint", "first.*").withColumnRenamed("place", "first"), "first")
+    first = scratch.save(distinct.groupBy("fingerprint").agg(F.min(F.struct("place", "size", "closest", "pieces")).alias("first"), F.count("*").alias("lines"))
+                         .select("fingerprint", "first.*", "lines").withColumnRenamed("place", "first"), "first")
     blocks = (first.select("fingerprint", "size", "closest", "pieces")
               .mapInArrow(_blocks, "block bigint, fingerprint bigint, size int").repartition("block"))
-    near = blocks.mapInArrow(_links_in_blocks(similarity), "a bigint, b bigint").distinct()
+    found = scratch.save(blocks.mapInArrow(_links_in_blocks(similarity), "a bigint, b bigint, block bigint, size int"), "found")
+    near = found.where("b is not null").select("a", "b").distinct()
     pairs = scratch.save(
         near.join(first.select(F.col("fingerprint").alias("a"), F.col("first").alias("first_a")), "a")
         .join(first.select(F.col("fingerprint").alias("b"), F.col("first").alias("first_b")), "b")
         .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
         .unionByName(distinct.select("fingerprint", "place").join(first.select("fingerprint", "first"), "fingerprint").where("place != first")
                      .select(F.col("place").alias("a"), F.col("first").alias("b"))), "pairs")
-
-    # Written first, so that Spark knows their size and moves the texts only if these are too large to broadcast.
-    numbers = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("place")).select("place.*")
-                           .groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "numbers")
-    wanted = scratch.save(texts.join(numbers, "doc_id").select("doc_id", "text", "numbers")
-                          .mapInArrow(_wanted_lines, "doc_id bigint, line_no int, text string")
-                          .select(place.alias("place"), "text"), "wanted")
-    compared = (pairs.join(wanted.select(F.col("place").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(wanted.select(F.col("place").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = compared.mapInArrow(_similar_pairs(similarity),
-                                "a struct<doc_id:bigint,line_no:int>, b struct<doc_id:bigint,line_no:int>")
+    links = _similar_links(pairs, texts, similarity, scratch)
     groups = connected_components(links, scratch)
 
+    # What is left: lines of large blocks, and lines with equal fingerprints, that are still in different groups.
+    grouped = (distinct.select("fingerprint", "place").join(groups, F.col("place") == F.col("node"), "left")
+               .select("fingerprint", "place", F.coalesce("component", "place").alias("component")))
+    members = (found.where("b is null").select("block", F.col("a").alias("fingerprint"), "size").join(grouped, "fingerprint")
+               .select("block", "fingerprint", "size", "component.*").distinct().repartition("block"))
+    several = first.where("lines > 1").select("fingerprint")
+    far = (members.mapInArrow(_links_between_groups(similarity), "a bigint, b bigint")
+           .unionByName(near.join(several, F.col("a") == F.col("fingerprint"), "left_semi"))
+           .unionByName(near.join(several, F.col("b") == F.col("fingerprint"), "left_semi"))
+           .unionByName(several.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))).distinct())
+    of = {x: grouped.select(F.col("fingerprint").alias(x), F.col("place").alias(f"place_{x}"), F.col("component").alias(f"component_{x}"))
+          for x in "ab"}
+    rest = scratch.save(far.join(of["a"], "a").join(of["b"], "b").where("component_a != component_b")
+                        .select(F.greatest("place_a", "place_b").alias("a"), F.least("place_a", "place_b").alias("b")).distinct()
+                        .join(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "rest")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(_similar_links(rest, texts, similarity, scratch)), scratch)
+
     kept = (distinct.select("line", "place").join(groups, F.col("place") == F.col("node"), "left")
             .select("line", F.coalesce("component", "place").alias("kept")))
     removed = scratch.save(lines.select("doc_id", "line_no", "line").join(kept, "line").where(place != F.col("kept"))
                            .groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")), "removed")
+    for table in (lines, distinct, first, found, pairs, links, rest):
+        scratch.discard(table)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -166,6 +166,20 @@ def test_similar_lines_match_comparing_all_pairs(documents):
     assert found == {i: int(g != i) for i, g in enumerate(group)}
 
 
+@pytest.mark.parametrize("others", [0, 20])
+def test_a_line_between_two_groups_joins_them(documents, others):
+    # The last line is similar to both before it, which are not similar to each other.
+    middle = words(40, 3, 5000)
+    one = [f"first{i}" if i < 5 else word for i, word in enumerate(middle)]
+    other = [f"second{i}" if i >= 35 else word for i, word in enumerate(middle)]
+    texts = [" ".join(x) for x in (one, other, middle)]
+    assert [lines.similar(texts[a], texts[b], 0.8) for a, b in ((0, 1), (0, 2), (1, 2))] == [False, True, True]
+    # Further lines that only share a third of the words make their block large.
+    texts += [" ".join([*words(13, 100 + i, 5000), *middle[13:27], *words(13, 200 + i, 5000)]) for i in range(others)]
+    found = {r["doc_id"]: r["n_removed"] for r in lines.remove_repeated_lines(documents(*texts)).collect()}
+    assert found == {i: int(i in (1, 2)) for i in range(len(texts))}
+
+
 def test_line_similarity():
     assert lines.edit_distance("kitten", "sitting") == 3
     assert lines.edit_distance("kitten", "sitting", 3) == 3 and lines.edit_distance("abcdefgh", "stuvwxyz", 2) > 2
