@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cleanframe.functions.text import ci
+from cleanframe.operators import dedup
 from cleanframe.operators.dedup import find_duplicates, number_duplicates, remove_duplicates
 from cleanframe import jobs
 from cleanframe.plans import cleaning
@@ -47,3 +49,18 @@ def test_result_does_not_depend_on_partitioning(spark, odd_dir):
     raw = jobs.read_raw(spark, odd_dir)
     a = cleaning.clean_layoffs(raw).exceptAll(cleaning.clean_layoffs(raw.repartition(7)))
     assert a.count() == 0
+
+
+def test_rows_move_once_and_are_sorted_only_afterwards(spark):
+    df = spark.createDataFrame([("a", 1)], "t string, n int")
+    for result in (remove_duplicates(df), find_duplicates(df)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        before_first_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+        assert "Sort" not in before_first_shuffle and "Aggregate" not in before_first_shuffle
+    assert remove_duplicates(df)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_equal_rows_merge_before_the_shuffle():
+    batch = pa.RecordBatch.from_pydict({"t": ["x", None, "x", "X"] * 50_000, "n": [1, None, 1, 1] * 50_000})
+    merged = pa.Table.from_batches(dedup._merge(iter(batch.slice(at, 10_000) for at in range(0, batch.num_rows, 10_000))))
+    assert merged.num_rows == 2 * 3 and sorted(merged["_copies"].to_pylist()) == [25_000] * 4 + [50_000] * 2
