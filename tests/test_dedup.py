@@ -60,6 +60,15 @@ def test_rows_move_once_and_are_sorted_only_afterwards(spark):
     assert remove_duplicates(df)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_large_tables_are_sorted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 50)
+    df = spark.range(2000).select(F.col("id").cast("string").alias("t"), (F.col("id") % 7).alias("n"))
+    for result, rows in ((remove_duplicates(df), 2000), (find_duplicates(df.unionAll(df)), 2000)):
+        assert result.count() == rows
+    sizes = [r["count"] for r in remove_duplicates(df).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 100
+
+
 def test_equal_rows_merge_before_the_shuffle():
     batch = pa.RecordBatch.from_pydict({"t": ["x", None, "x", "X"] * 50_000, "n": [1, None, 1, 1] * 50_000})
     merged = pa.Table.from_batches(dedup._merge(iter(batch.slice(at, 10_000) for at in range(0, batch.num_rows, 10_000))))
