@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cleanframe import jobs
 from cleanframe.plans import cleaning, incremental, uploads
 from cleanframe.sources.schemas import EVENT_COLUMNS
-from cleanframe.sources.tables import partition_versions
+from cleanframe.sources.tables import partition_versions, write_table
 
 PARTS = 8
 
@@ -36,6 +36,15 @@ def test_refresh_equals_a_full_cleaning_and_leaves_other_parts_alone(spark, odd_
             before = now
 
 
+def test_rows_neither_move_nor_wait_in_memory_to_be_stored_in_parts(spark, sample_dir, scratch):
+    rows = jobs.read_raw(spark, sample_dir)
+    stored = incremental.with_part(rows, PARTS)
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    write_table(stored, f"{scratch}/parts", [incremental.PART])
+    assert same_rows(spark.read.parquet(f"{scratch}/parts").select(EVENT_COLUMNS), rows)
+    assert "Exchange" in incremental.with_part(rows, 1000)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stopped_refresh_is_made_up_for(spark, sample_dir, scratch, monkeypatch):
     raw, lines = jobs.read_raw(spark, sample_dir), jobs.read_uploads(spark, sample_dir)
     table, clean = f"{scratch}/raw", f"{scratch}/clean"

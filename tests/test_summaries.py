@@ -26,6 +26,11 @@ def test_suite_reads_the_clean_table_at_most_three_times(spark, sample_dir, scra
     assert sorted(scans) == ["full_shutdowns", "implied_headcount"]
 
 
+def test_events_are_summed_without_sorting_them(spark, sample_dir):
+    plan = summaries.summarise(jobs.clean(spark, sample_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_an_empty_clean_table_gives_empty_analyses(spark, scratch):
     empty = spark.createDataFrame([], CLEAN_SCHEMA)
     report = {r["analysis"]: r["rows"] for r in suites.write_analyses(spark, empty, scratch).collect()}

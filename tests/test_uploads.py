@@ -83,3 +83,8 @@ def test_append_uploads_keeps_raw_rows(spark, sample_dir):
     combined = jobs.append_uploads_to_raw(spark, sample_dir)
     raw = jobs.read_raw(spark, sample_dir)
     assert combined.count() == raw.count() + jobs.import_uploads(spark, sample_dir).count()
+
+
+def test_lines_move_before_they_are_sorted_for_copies(spark, sample_dir):
+    plan = uploads.parsed_lines(jobs.read_uploads(spark, sample_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
