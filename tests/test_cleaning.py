@@ -9,6 +9,8 @@ import datetime as dt
 
 import pytest
 
+from cleanframe import jobs
+from cleanframe.operators.cleaning import peer_values
 from cleanframe.plans import analyses, cleaning
 from cleanframe.plans.profiling import CHECKS, validate_clean_table
 from cleanframe.sources.schemas import CLEAN_SCHEMA, RAW_SCHEMA
@@ -185,3 +187,9 @@ def test_validation_passes_a_clean_table_and_fails_strictly_otherwise(spark):
     # A consumer that does not read the verdict still fails.
     with pytest.raises(Exception, match="clean table check failed"):
         validate_clean_table(_clean_table(spark, CHECKED_ROWS[1:2]), strict=True).count()
+
+
+def test_donors_are_found_without_sorting_what_a_task_reads(spark, sample_dir):
+    plan = peer_values(jobs.read_raw(spark, sample_dir), "company", "industry")._jdf.queryExecution().executedPlan().toString()
+    # The scan is at the bottom of the plan.
+    assert "HashAggregate" in plan[plan.rindex("Exchange"):] and "Sort" not in plan[plan.rindex("Exchange"):]
