@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cleanframe.functions.text import ci
 from cleanframe.operators import dedup
-from cleanframe.operators.dedup import find_duplicates, number_duplicates, remove_duplicates
+from cleanframe.operators.dedup import find_duplicates, number_duplicates, remove_duplicates, remove_duplicates_before_and_after
 from cleanframe import jobs
 from cleanframe.plans import cleaning
 
@@ -73,3 +73,19 @@ def test_equal_rows_merge_before_the_shuffle():
     batch = pa.RecordBatch.from_pydict({"t": ["x", None, "x", "X"] * 50_000, "n": [1, None, 1, 1] * 50_000})
     merged = pa.Table.from_batches(dedup._merge(iter(batch.slice(at, 10_000) for at in range(0, batch.num_rows, 10_000))))
     assert merged.num_rows == 2 * 3 and sorted(merged["_copies"].to_pylist()) == [25_000] * 4 + [50_000] * 2
+
+
+def test_rows_kept_without_and_with_new_ones(spark):
+    rows = [("b", 1, False), ("B", 1, True), ("e", 2, False), ("e", 2, True), ("é", 2, True), ("x", 3, True), ("X", 3, True),
+            (None, None, False), (None, None, True), (None, 4, True)]
+    df = spark.createDataFrame(rows, "t string, n int, added boolean")
+    kept = remove_duplicates_before_and_after(df, "added", ["t", "n"])
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in kept.collect()} == {("b", 1, True, False), ("B", 1, False, True), ("e", 2, True, True), ("X", 3, False, True),
+                                                  (None, None, True, True), (None, 4, False, True)}
+    assert kept.count() == 6
+
+
+def test_alike_rows_are_neighbours_in_the_shuffle():
+    batch = pa.RecordBatch.from_pydict({"id": [str(i) for i in range(6)], "kind": ["x", "y"] * 3})
+    assert pa.Table.from_batches(dedup._merge(iter([batch])))["kind"].to_pylist() == ["x"] * 3 + ["y"] * 3

@@ -47,6 +47,12 @@ def test_yearly_changes_leave_out_totals_that_stay(spark):
         ("Grows", 2022, 7, 10, 1, 2), ("new", 2022, None, 20, None, 1), (None, 2022, None, 1, 3, 4)}
 
 
+def test_smallest_spellings_are_found_without_sorting_events(spark):
+    clean = spark.createDataFrame([event("a", 5, None, day("2022-03-01"))], CLEAN_SCHEMA)
+    plan = history.yearly_changes(clean, clean)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan.rpartition("min(company")[2]
+
+
 def test_months_grow_as_earlier_months_did(spark):
     imported = spark.createDataFrame([
         ("1/5/2022", 80, datetime(2022, 1, 20, 12)), ("1/9/2022", 20, datetime(2022, 2, 3, 12)),

@@ -1,9 +1,12 @@
 """Cleaning only what new lines touch gives the same table as cleaning everything."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from cleanframe import jobs
+from cleanframe.operators import dedup
 from cleanframe.plans import cleaning, incremental, uploads
 from cleanframe.sources.schemas import EVENT_COLUMNS
 from cleanframe.sources.tables import partition_versions, write_table
@@ -93,3 +96,17 @@ def test_line_outcomes_by_hand_and_by_count(spark, odd_dir, sample_dir):
         outcomes = {r["outcome"]: r["count"] for r in found.groupBy("outcome").count().collect()}
         assert outcomes.get("used", 0) == jobs.clean_with_uploads(spark, folder).count() - jobs.clean(spark, folder).count()
         assert outcomes.get("invalid", 0) == jobs.quarantine_uploads(spark, folder).count()
+
+
+@pytest.mark.parametrize("report", [jobs.yearly_changes_after_uploads, jobs.clean_table_changes])
+def test_tables_before_and_after_uploads_come_from_one_pass(spark, odd_dir, scratch, monkeypatch, report):
+    # A path of its own, for which no table is stored yet.
+    os.symlink(odd_dir, f"{scratch}/tables")
+    passes, together = [], dedup._together
+    monkeypatch.setattr(dedup, "_together", lambda *args: passes.append(args) or together(*args))
+    report(spark, f"{scratch}/tables")
+    assert len(passes) == 1
+    raw = jobs.read_raw(spark, odd_dir)
+    before, after = jobs.clean_before_and_after(spark, f"{scratch}/tables")
+    assert same_rows(before, cleaning.clean_layoffs(raw))
+    assert same_rows(after, cleaning.clean_layoffs(raw.unionByName(uploads.import_uploads(jobs.read_uploads(spark, odd_dir)).select(EVENT_COLUMNS))))
